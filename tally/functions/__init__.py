@@ -1,6 +1,7 @@
 """Column expressions shared by the operators and jobs."""
 
 from tally.functions.json import (
+    is_one_object,
     json_integer,
     json_number,
     json_string,
@@ -15,6 +16,7 @@ __all__ = [
     "LINE_END",
     "WORD_SEPARATORS",
     "blank",
+    "is_one_object",
     "json_integer",
     "json_number",
     "json_string",

@@ -52,22 +52,25 @@ def _with_corrupt(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(CORRUPT, StringType())])
 
 
-def parse_json_object(text: Column, schema: StructType) -> tuple[Column, Column]:
-    """Parse ``text`` with a declared ``schema``.
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """Parse ``text`` with a declared ``schema`` (plus a corrupt-record field).
 
-    Returns ``(record, ok)``: the parsed struct, and a flag that is true only
-    when ``text``, ignoring surrounding white space, is exactly one JSON
-    object. Field names match exactly; missing fields are null.
+    Field names match exactly; missing fields and JSON nulls are null. Use
+    :func:`is_one_object` on the result to tell records from corrupt text.
     """
-    record = F.from_json(text, _with_corrupt(schema), _STRICT)
+    return F.from_json(text, _with_corrupt(schema), _STRICT)
+
+
+def is_one_object(text: Column, record: Column) -> Column:
+    """True only when ``text``, ignoring surrounding white space, is exactly one
+    JSON object; ``record`` is ``text`` parsed by :func:`parse_json_object`."""
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     structure = F.regexp_replace(trimmed, _JSON_STRING, F.lit('""'))
-    ok = (
+    return (
         record.isNotNull()
         & record.getField(CORRUPT).isNull()
         & F.coalesce(structure.rlike(_ONE_OBJECT), F.lit(False))
     )
-    return record, ok
 
 
 def _variant_type(v: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import os
 
@@ -19,6 +21,20 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _plain(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo is None else pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
 def _normal(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for c in out.columns:
@@ -28,9 +44,7 @@ def _normal(frame: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
         else:
-            out[c] = s.map(
-                lambda v: bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else v
-            ).astype(object)
+            out[c] = s.map(_plain).astype(object)
             out[c] = out[c].where(out[c].notna(), None)
     return out
 
