@@ -73,16 +73,16 @@ def bus_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/decoded/outcome=good").select(*DECODED_COLUMNS)
 
 
-BUS_MESSAGE_DECODE_SQL = """
+_DECODE_SQL_TEMPLATE = """
 WITH msgs AS (
-  SELECT DISTINCT partition, "offset", timestamp, key, value FROM bus_messages WHERE topic = 'symbol-events'),
+  SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM bus_messages WHERE topic IN ({topics})),
 decoded AS (
   SELECT *, try(decode(value)) AS body FROM msgs
   WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL),
 valid AS (
   SELECT *, CASE WHEN coalesce(json_valid(body) AND regexp_matches(body, '^\\s*\\{'), false) THEN body ELSE '{}' END AS j
   FROM decoded WHERE coalesce(json_valid(body) AND regexp_matches(body, '^\\s*\\{'), false))
-SELECT partition, "offset", timestamp AS msg_time, try(decode(key)) AS msg_key,
+SELECT topic, partition, "offset", timestamp AS msg_time, try(decode(key)) AS msg_key,
   CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN j ->> '$.event_id' END AS event_id,
   CASE WHEN json_type(j, '$.account_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.account_id' AS BIGINT) END AS account_id,
   CASE WHEN json_type(j, '$.symbol') = 'VARCHAR' THEN j ->> '$.symbol' END AS symbol,
@@ -97,12 +97,33 @@ FROM valid
 """
 
 
+def _decoded_sql(*topics: str) -> str:
+    """DuckDB statement of the decodable events of ``topics``."""
+    return _DECODE_SQL_TEMPLATE.replace("{topics}", ", ".join(f"'{t}'" for t in topics))
+
+
+BUS_MESSAGE_DECODE_SQL = f"""
+SELECT partition, "offset", msg_time, msg_key, event_id, account_id, symbol, qty, price, event_time
+FROM ({_decoded_sql(MAIN_TOPIC)})
+"""
+
+
 def bus_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbol-events messages that cannot be decoded, with the reason."""
     decoded = _main_topic(spark, tables_dir)
     return decoded.filter(F.col("reason").isNotNull()).select(*BAD_COLUMNS)
 
 
+BUS_BAD_MESSAGES_SQL = """
+WITH msgs AS (SELECT DISTINCT partition, "offset", value FROM bus_messages WHERE topic = 'symbol-events'),
+texts AS (SELECT *, try(decode(value)) AS body FROM msgs)
+SELECT partition, "offset", value,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN body IS NULL THEN 'not_utf8' ELSE 'not_json_object' END AS reason
+FROM texts
+WHERE value IS NULL OR body IS NULL OR NOT coalesce(json_valid(body) AND regexp_matches(body, '^\\s*\\{'), false)
+"""
+
+
 def bus_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: distinct offsets captured, offset range, latest time.
 
@@ -251,6 +272,13 @@ def bus_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+BUS_DEDUP_EVENTS_SQL = f"""
+SELECT event_id, topic, partition, "offset", msg_time, account_id, symbol, qty, event_time
+FROM ({_decoded_sql(MAIN_TOPIC, RETRY_TOPIC)}) WHERE event_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_time, topic, partition, "offset") = 1
+"""
+
+
 def bus_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every captured record once into a catalog table partitioned by
     topic and UTC day, and return the landed table."""

@@ -235,6 +235,13 @@ def network_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+NETWORK_BATCH_PREVIEW_SQL = f"""
+SELECT window_start, key, n, count(*) OVER (PARTITION BY window_start) > 10 AS truncated
+FROM ({NETWORK_BATCH_COUNTS_SQL})
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY key) <= 10
+"""
+
+
 def _replay_interval_counts(
     spark: SparkSession, tables_dir: str, with_preview: bool = False
 ) -> tuple[DataFrame, str]:

@@ -74,6 +74,8 @@ USER_JSON_CORRUPT_LINES_SQL = f"""
 SELECT path, line_no, corrupt_record AS value FROM ({USER_JSON_SCAN_SQL}) WHERE corrupt_record IS NOT NULL
 """
 
+# A partition value cannot be the empty string: Spark stores it, like null,
+# in the default partition, so an empty sex reads back as null.
 USERS_TO_TABLE_SQL = f"""
-SELECT path, line_no, name, sex, age FROM ({USER_JSON_SCAN_SQL}) WHERE corrupt_record IS NULL
+SELECT path, line_no, name, NULLIF(sex, '') AS sex, age FROM ({USER_JSON_SCAN_SQL}) WHERE corrupt_record IS NULL
 """

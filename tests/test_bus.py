@@ -10,6 +10,8 @@ from tests.oracle import assert_matches, duck
 CASES = [
     (bus.bus_message_decode, bus.BUS_MESSAGE_DECODE_SQL),
     (bus.bus_partition_progress, bus.BUS_PARTITION_PROGRESS_SQL),
+    (bus.bus_bad_messages, bus.BUS_BAD_MESSAGES_SQL),
+    (bus.bus_dedup_events, bus.BUS_DEDUP_EVENTS_SQL),
     (bus.bus_interval_counts, bus.BUS_INTERVAL_COUNTS_SQL),
     (bus.bus_stream_sql, bus.BUS_STREAM_SQL_SQL),
     (bus.bus_landing_table, bus.BUS_LANDING_TABLE_SQL),
