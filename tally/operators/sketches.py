@@ -1,6 +1,6 @@
 """Approximate answers whose size does not grow with the data.
 
-* :func:`approx_distinct_per_group` - HyperLogLog++ distinct estimates.
+* :func:`approx_distinct_per_group` - HyperLogLog distinct estimates.
 * :func:`frequent_items` - keys above a share of all rows, with counts that
   may be low by at most ``error * N``. Each task counts its own rows and
   sends on only keys above ``error`` of its rows, so the shuffle carries at
@@ -23,16 +23,19 @@ def approx_distinct_per_group(
     value: str | Column,
     rows: str = "rows",
     estimate: str = "distinct_est",
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """Per group: exact row count and a distinct-value estimate of ``value``.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch
-    (0.01 keeps about 12 KB per group). Repeated rows never raise the
-    estimate, and nulls are not counted as a value.
+    Uses DataSketches HLL sketches with ``2**lg_k`` buckets (relative
+    standard error about 1.04 / sqrt(2**lg_k), 0.8 % at the default). A
+    sketch starts as a short list and grows to at most a few KB, so many
+    small groups stay cheap. Repeated rows never raise the estimate, and
+    nulls are not counted as a value.
     """
     return df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias(rows), F.approx_count_distinct(value, rsd).alias(estimate)
+        F.count(F.lit(1)).alias(rows),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(estimate),
     )
 
 

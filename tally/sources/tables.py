@@ -17,13 +17,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Table ``name`` as a stream of its Parquet files, with the stored schema.
 
     A table kept as one file is streamed from its folder through a file-name
     filter, since a file stream watches folders. ``files_per_trigger`` bounds
-    the size of each micro-batch.
+    the size of each micro-batch, so replaying a large table runs as many
+    bounded micro-batches (also under ``availableNow``).
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
