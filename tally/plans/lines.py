@@ -30,6 +30,8 @@ from tally.streaming.lines import (
     start_closed_window_counts,
     start_dedup_interval_counts,
     start_interval_counts,
+    start_running_counts,
+    merge_running_counts,
 )
 from tally.workspace import new_run_dir
 
@@ -42,6 +44,14 @@ _COUNTS_SCHEMA = StructType(
         StructField("n", LongType()),
     ]
 )
+_RUNNING_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("key", StringType()),
+        StructField("n", LongType()),
+        StructField("total", LongType()),
+    ]
+)
 _FILE_COUNTS_SCHEMA = StructType(
     [
         StructField("landed_file", StringType()),
@@ -182,7 +192,22 @@ def approx_top_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second arrival interval and key present: its count there and
-    its running total since the first interval."""
+    its running total since the first interval. The arrivals are read as a
+    stream; per-key totals carry from batch to batch and across restarts."""
+    run = new_run_dir(spark, "running-line-counts")
+    query = start_running_counts(
+        stream_table(spark, tables_dir, TABLE),
+        sink=f"{run}/counts",
+        totals_dir=f"{run}/totals",
+        checkpoint=f"{run}/checkpoint",
+    )
+    run_until_done(query)
+    parts = read_batches(spark, f"{run}/counts", _RUNNING_SCHEMA)
+    return merge_running_counts(parts).select("window_start", "key", "n", "total")
+
+
+def running_line_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`running_line_counts` as one batch query over the whole table."""
     counts = interval_counts(_lines(spark, tables_dir), "arrived_at", "value", "10 seconds")
     return running_counts(counts).select("window_start", "key", "n", "total")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -173,3 +173,58 @@ def start_socket_line_counts(
         on_preview=on_preview,
         trigger={"processingTime": interval},
     )
+
+
+def start_running_counts(
+    lines: DataFrame,
+    sink: str,
+    totals_dir: str,
+    checkpoint: str,
+    ts: str = "arrived_at",
+    key: str = "value",
+    width: str = "10 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per-interval counts with each key's running total since the start.
+
+    Each micro-batch counts its lines per interval and key, adds the key's
+    total from the previous batch's snapshot (a written table, read back,
+    so lineage never grows), and writes both its rows and the new snapshot
+    under its batch id. A replayed batch reads the same snapshot and
+    replaces its own outputs, and a restart continues from the last one.
+    Intervals must arrive in time order; an interval split over two
+    batches is merged on read (counts summed, the later total kept).
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = interval_counts(batch, ts, key, width)
+        prior = _totals_snapshot(spark, totals_dir, batch_id - 1)
+        in_batch = Window.partitionBy("key").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+        rows = counts.join(prior, "key", "left").select(
+            "window_start",
+            "key",
+            "n",
+            (F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(in_batch)).alias("total"),
+        )
+        write_batch(rows, sink, batch_id)
+        sums = counts.groupBy("key").agg(F.sum("n").alias("added"))
+        totals = prior.join(sums, "key", "full").select(
+            "key", (F.coalesce(F.col("prior"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("prior")
+        )
+        write_batch(totals, totals_dir, batch_id)
+
+    return start_per_batch(lines, per_batch, checkpoint, trigger)
+
+
+def _totals_snapshot(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame:
+    schema = "key STRING, prior BIGINT"
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{totals_dir}/batch_id={batch_id}")
+
+
+def merge_running_counts(parts: DataFrame) -> DataFrame:
+    """Merge per-batch running-count rows: an interval split over batches
+    sums its counts and keeps the later (larger) total."""
+    return parts.groupBy("window_start", "key").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
