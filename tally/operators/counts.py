@@ -97,9 +97,7 @@ def dedup_interval_counts(
     counts ids with a map-side partial count.
     """
     window = F.window(ts, width)
-    distinct = df.groupBy(
-        window.alias("window"), _col(key).alias(alias), F.col(record_id)
-    ).agg()
+    distinct = df.select(window.alias("window"), _col(key).alias(alias), F.col(record_id)).distinct()
     return (
         distinct.groupBy("window", alias)
         .agg(F.count(F.lit(1)).alias("n"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tally.operators.changelog import sum_per_key
 from tally.operators.counts import (
     count_by_key,
+    dedup_interval_counts,
     interval_counts,
     interval_totals,
     running_counts,
@@ -297,6 +298,11 @@ def dedup_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sum_per_key(parts, ["window_start", "key"], ["n"])
 
 
+def dedup_line_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`dedup_line_counts` as one batch query over the whole table."""
+    return dedup_interval_counts(_lines(spark, tables_dir), "arrived_at", "value", "line_id")
+
+
 DEDUP_LINE_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL '10 seconds', arrived_at) AS window_start, value AS key,
        count(DISTINCT line_id) AS n

@@ -21,6 +21,7 @@ CASES = [
     ("sliding_line_counts", lines.SLIDING_LINE_COUNTS_SQL),
     ("network_batch_counts", lines.NETWORK_BATCH_COUNTS_SQL),
     ("dedup_line_counts", lines.DEDUP_LINE_COUNTS_SQL),
+    ("dedup_line_counts_batch", lines.DEDUP_LINE_COUNTS_SQL),
     ("file_batch_counts", lines.FILE_BATCH_COUNTS_SQL),
 ]
 
