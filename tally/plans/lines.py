@@ -118,6 +118,24 @@ FROM line_arrivals GROUP BY 1
 """
 
 
+def sender_interval_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and 10-second arrival interval: lines received and distinct
+    lines among them, to spot a sender flooding or repeating itself."""
+    arrivals = _lines(spark, tables_dir)
+    window = F.window("arrived_at", "10 seconds")
+    per_key = arrivals.groupBy("sender", window.alias("window"), "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("sender", F.col("window.start").alias("window_start")).agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_keys")
+    )
+
+
+SENDER_INTERVAL_TOTALS_SQL = """
+SELECT sender, time_bucket(INTERVAL '10 seconds', arrived_at) AS window_start,
+       count(*) AS lines, count(DISTINCT value) AS distinct_keys
+FROM line_arrivals GROUP BY 1, 2
+"""
+
+
 def top_lines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of arrival, the ten most frequent lines (ties by key)."""
     hourly = hourly_line_counts(spark, tables_dir)

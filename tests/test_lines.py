@@ -12,6 +12,7 @@ CASES = [
     ("hourly_line_counts", lines.HOURLY_LINE_COUNTS_SQL),
     ("sent_interval_counts", lines.SENT_INTERVAL_COUNTS_SQL),
     ("batch_totals", lines.BATCH_TOTALS_SQL),
+    ("sender_interval_totals", lines.SENDER_INTERVAL_TOTALS_SQL),
     ("top_lines_per_hour", lines.TOP_LINES_PER_HOUR_SQL),
     ("top_lines_overall", lines.TOP_LINES_OVERALL_SQL),
     ("hourly_preview", lines.HOURLY_PREVIEW_SQL),
