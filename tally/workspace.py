@@ -8,16 +8,26 @@ it. Each job run takes a new sub-folder and never touches another run's files.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    In local mode (one JVM runs every task) an unset folder is replaced by a
+    new temporary one, set on the session so later jobs share it. On a
+    cluster an unset folder is an error: a machine-local folder would not
+    be seen by the other executors.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach"
