@@ -63,14 +63,18 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
 
 def is_one_object(text: Column, record: Column) -> Column:
     """True only when ``text``, ignoring surrounding white space, is exactly one
-    JSON object; ``record`` is ``text`` parsed by :func:`parse_json_object`."""
+    JSON object; ``record`` is ``text`` parsed by :func:`parse_json_object`.
+
+    When the parser accepted an object and the only closing brace is the
+    last character, the object ends there and nothing follows it, so the
+    regular expressions run only for text with inner braces.
+    """
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    parsed = record.isNotNull() & record.getField(CORRUPT).isNull()
+    single_brace = F.locate("}", trimmed) == F.length(trimmed)
     structure = F.regexp_replace(trimmed, _JSON_STRING, F.lit('""'))
-    return (
-        record.isNotNull()
-        & record.getField(CORRUPT).isNull()
-        & F.coalesce(structure.rlike(_ONE_OBJECT), F.lit(False))
-    )
+    balanced = F.coalesce(structure.rlike(_ONE_OBJECT), F.lit(False))
+    return F.when(~parsed, F.lit(False)).when(single_brace, F.lit(True)).otherwise(balanced)
 
 
 def _variant_type(v: Column) -> Column:
