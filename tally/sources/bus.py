@@ -66,8 +66,16 @@ def read_kafka(
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; captured copies are identical."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """Each (topic, partition, offset) once; captured copies are identical.
+
+    On a table the copies are removed by a hash aggregate over whole rows
+    (copies are equal in every column), folded inside each task before the
+    shuffle; keeping the id with ``first()`` of the binary body would force
+    a sort-based aggregate. On a stream the state store keeps the ids seen.
+    """
+    if messages.isStreaming:
+        return messages.dropDuplicates(MESSAGE_ID)
+    return messages.distinct()
 
 
 def decode_symbol_events(messages: DataFrame) -> DataFrame:
