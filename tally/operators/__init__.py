@@ -12,6 +12,7 @@ from tally.operators.counts import (
 )
 from tally.operators.ranking import preview, top_k, top_k_per_group
 from tally.operators.sketches import approx_distinct_per_group, frequent_items
+from tally.operators.sql import sql_over
 
 __all__ = [
     "approx_distinct_per_group",
@@ -24,6 +25,7 @@ __all__ = [
     "preview",
     "running_counts",
     "sliding_counts",
+    "sql_over",
     "sum_per_key",
     "top_k",
     "top_k_per_group",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tally.functions.json import is_one_object, parse_json_object, signed_int_text
-from tally.functions.text import blank
+from tally.functions.json import signed_int_text
+from tally.sources.json_lines import parse_json_lines
 
 # Declared record schema: every field as text, so no value can fail a cast.
 USER_SCHEMA = StructType(
@@ -33,17 +33,8 @@ def parse_user_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     Returns the ``keep`` columns, then ``name``, ``sex``, ``age`` and
     ``corrupt_record``.
     """
-    staged = lines.filter(~blank(F.col(value))).select(*keep, F.col(value).alias("_text"))
-    parsed = staged.select(*keep, "_text", parse_json_object(F.col("_text"), USER_SCHEMA).alias("_rec"))
-    checked = parsed.withColumn("_ok", is_one_object(F.col("_text"), F.col("_rec")))
-    ok = F.col("_ok")
-    return checked.select(
-        *keep,
-        F.when(ok, F.col("_rec.name")).alias("name"),
-        F.when(ok, F.col("_rec.sex")).alias("sex"),
-        F.when(ok, signed_int_text(F.col("_rec.age"))).alias("age"),
-        F.when(~ok, F.col("_text")).alias("corrupt_record"),
-    )
+    parsed = parse_json_lines(lines, USER_SCHEMA, value, keep)
+    return parsed.withColumn("age", signed_int_text(F.col("age")))
 
 
 def land_users(parsed: DataFrame, folder: str) -> None:
