@@ -190,7 +190,8 @@ def start_running_counts(
     Each micro-batch counts its lines per interval and key, adds the key's
     total from the previous batch's snapshot (a written table, read back,
     so lineage never grows), and writes both its rows and the new snapshot
-    under its batch id. A replayed batch reads the same snapshot and
+    under its batch id; the snapshot is derived from the rows just written,
+    so the batch's input is read once. A replayed batch reads the same snapshot and
     replaces its own outputs, and a restart continues from the last one.
     Intervals must arrive in time order; an interval split over two
     batches is merged on read (counts summed, the later total kept).
@@ -208,7 +209,8 @@ def start_running_counts(
             (F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(in_batch)).alias("total"),
         )
         write_batch(rows, sink, batch_id)
-        sums = counts.groupBy("key").agg(F.sum("n").alias("added"))
+        written = spark.read.parquet(f"{sink}/batch_id={batch_id}")
+        sums = written.groupBy("key").agg(F.sum("n").alias("added"))
         totals = prior.join(sums, "key", "full").select(
             "key", (F.coalesce(F.col("prior"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("prior")
         )
