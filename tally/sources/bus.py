@@ -47,22 +47,32 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 EVENT_COLUMNS = ["event_id", "account_id", "symbol", "qty", "price", "event_time"]
 
 
+RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
+
+
 def read_kafka(
     spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest", **options: str
 ) -> DataFrame:
-    """Subscribe to ``topics`` as a stream (needs Spark's Kafka connector).
+    """Subscribe to ``topics`` as a stream with the record columns above.
 
-    The stream has the record columns above; Spark tracks consumed offsets
-    in the query's checkpoint, so a restart resumes where it stopped.
+    Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the
+    classpath. Spark tracks consumed offsets in the query's checkpoint, so a
+    restart resumes where it stopped.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting)
         .options(**options)
-        .load()
     )
+    try:
+        records = reader.load()
+    except Exception as error:
+        if "kafka" in str(error).lower() and "data source" in str(error).lower():
+            raise RuntimeError("Spark's Kafka connector (spark-sql-kafka-0-10) is not on the classpath") from error
+        raise
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*RECORD_COLUMNS)
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
