@@ -11,7 +11,7 @@ from tally.operators.counts import (
     word_counts,
 )
 from tally.operators.ranking import preview, top_k, top_k_per_group
-from tally.operators.sketches import approx_distinct_per_group, frequent_items
+from tally.operators.sketches import approx_distinct_per_group, frequent_items, quantile_sketch, sketch_quantiles
 from tally.operators.sql import sql_over
 
 __all__ = [
@@ -23,7 +23,9 @@ __all__ = [
     "interval_totals",
     "latest_per_key",
     "preview",
+    "quantile_sketch",
     "running_counts",
+    "sketch_quantiles",
     "sliding_counts",
     "sql_over",
     "sum_per_key",

@@ -39,6 +39,25 @@ def approx_distinct_per_group(
     )
 
 
+def quantile_sketch(value: str | Column, k: int = 200) -> Column:
+    """Aggregate: a DataSketches KLL sketch of BIGINT ``value`` (nulls skipped).
+
+    Sketches merge across tasks (map-side partial aggregation) and stay a few
+    KB; with the default ``k`` a returned quantile's rank is off by about
+    1.7 % at most, with high probability.
+    """
+    return F.kll_sketch_agg_bigint(value, k)
+
+
+def sketch_quantiles(sketch: Column, ranks: list[float]) -> Column:
+    """Array of the values at ``ranks`` (0..1) from a :func:`quantile_sketch`;
+    null for an empty sketch."""
+    return F.when(
+        F.kll_sketch_get_n_bigint(sketch) > 0,
+        F.kll_sketch_get_quantile_bigint(sketch, F.array(*[F.lit(r) for r in ranks])),
+    )
+
+
 _PARTIAL = StructType(
     [
         StructField("key", StringType()),

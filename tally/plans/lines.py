@@ -23,7 +23,7 @@ from tally.operators.counts import (
     word_counts,
 )
 from tally.operators.ranking import preview, top_k, top_k_per_group
-from tally.operators.sketches import approx_distinct_per_group, frequent_items
+from tally.operators.sketches import approx_distinct_per_group, frequent_items, quantile_sketch, sketch_quantiles
 from tally.sources.tables import read_table, stream_table
 from tally.streaming.batches import read_batches, run_until_done
 from tally.streaming.lines import (
@@ -136,6 +136,32 @@ FROM line_arrivals GROUP BY 1, 2
 """
 
 
+LAG_RANKS = [0.5, 0.9, 0.99]
+
+
+def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender: lines, lines with a sender time, late lines (arrived more
+    than a minute after they were sent), early lines (stamped after they
+    arrived: clock skew), the largest lag, and the median, 90th and 99th
+    percentile lag in milliseconds from mergeable quantile sketches."""
+    arrivals = _lines(spark, tables_dir)
+    lag_ms = F.floor((F.unix_micros("arrived_at") - F.unix_micros("sent_at")) / F.lit(1000)).cast("bigint")
+    with_lag = arrivals.select("sender", "sent_at", lag_ms.alias("lag_ms"))
+    per_sender = with_lag.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("sent_at").alias("timed_lines"),
+        F.count(F.when(F.col("lag_ms") > 60_000, 1)).alias("late_lines"),
+        F.count(F.when(F.col("lag_ms") < 0, 1)).alias("early_lines"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        quantile_sketch("lag_ms").alias("_sketch"),
+    )
+    q = sketch_quantiles(F.col("_sketch"), LAG_RANKS)
+    return per_sender.select(
+        "sender", "lines", "timed_lines", "late_lines", "early_lines", "max_lag_ms",
+        q[0].alias("lag_p50_ms"), q[1].alias("lag_p90_ms"), q[2].alias("lag_p99_ms"),
+    )
+
+
 def top_lines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of arrival, the ten most frequent lines (ties by key)."""
     hourly = hourly_line_counts(spark, tables_dir)

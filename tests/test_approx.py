@@ -74,3 +74,35 @@ def test_frequent_items_brute_force(spark):
         counts[v] = counts.get(v, 0) + 1
     _check_heavy(frequent_items(df, "value", 0.01, 0.001), counts, len(rows), 0.01, 0.001)
     _check_heavy(frequent_items(df, "value", 0.05, 0.01), counts, len(rows), 0.05, 0.01)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_arrival_lag_quantiles(spark, request, which):
+    import bisect
+
+    folder = request.getfixturevalue(which)
+    got = {r["sender"]: r for r in lines.arrival_lag_quantiles(spark, folder).collect()}
+    arrivals = read_table(spark, folder, "line_arrivals")
+    lags: dict = {}
+    totals: dict = {}
+    for r in arrivals.select("sender", "arrived_at", "sent_at").collect():
+        totals[r["sender"]] = totals.get(r["sender"], 0) + 1
+        if r["sent_at"] is not None:
+            delta = r["arrived_at"] - r["sent_at"]
+            micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+            lags.setdefault(r["sender"], []).append(micros // 1000)
+    assert set(got) == set(totals)
+    for sender, row in got.items():
+        values = sorted(lags.get(sender, []))
+        assert row["lines"] == totals[sender] and row["timed_lines"] == len(values)
+        assert row["late_lines"] == sum(v > 60_000 for v in values)
+        assert row["early_lines"] == sum(v < 0 for v in values)
+        if not values:
+            assert row["lag_p50_ms"] is None
+            continue
+        assert row["max_lag_ms"] == values[-1]
+        for rank, name in [(0.5, "lag_p50_ms"), (0.9, "lag_p90_ms"), (0.99, "lag_p99_ms")]:
+            est = row[name]
+            lo = bisect.bisect_left(values, est) / len(values)
+            hi = bisect.bisect_right(values, est) / len(values)
+            assert lo - 0.03 <= rank <= hi + 0.03, (sender, name, est, lo, hi)
