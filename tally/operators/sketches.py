@@ -1,6 +1,7 @@
 """Approximate answers whose size does not grow with the data.
 
 * :func:`approx_distinct_per_group` - HyperLogLog distinct estimates.
+* :func:`quantile_sketch` / :func:`sketch_quantiles` - KLL quantile sketches.
 * :func:`frequent_items` - keys above a share of all rows, with counts that
   may be low by at most ``error * N``. Each task counts its own rows and
   sends on only keys above ``error`` of its rows, so the shuffle carries at

@@ -284,7 +284,8 @@ def network_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay of the continuous line-count job over the stored arrivals.
 
     The arrivals are read as a stream; each micro-batch counts its lines per
-    10-second arrival interval and writes them under its batch id. An
+    10-second arrival interval, writes them under its batch id and emits
+    its preview (at most ten pairs per interval) to a preview folder. An
     interval split over two micro-batches is summed when read back.
     """
     return _replay_interval_counts(spark, tables_dir)[0]
@@ -299,7 +300,7 @@ FROM line_arrivals GROUP BY 1, 2
 def network_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's preview: at most ten pairs per 10-second interval (first in
     key order), flagged ``truncated`` when the interval held more keys."""
-    counts = _replay_interval_counts(spark, tables_dir, with_preview=True)[0]
+    counts = _replay_interval_counts(spark, tables_dir)[0]
     return preview(counts, "window_start", [F.col("key").asc()], 10).select(
         "window_start", "key", "n", "truncated"
     )
@@ -312,15 +313,13 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY key) <= 10
 """
 
 
-def _replay_interval_counts(
-    spark: SparkSession, tables_dir: str, with_preview: bool = False
-) -> tuple[DataFrame, str]:
+def _replay_interval_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     run = new_run_dir(spark, "interval-counts")
     query = start_interval_counts(
         stream_table(spark, tables_dir, TABLE),
         sink=f"{run}/counts",
         checkpoint=f"{run}/checkpoint",
-        preview_sink=f"{run}/preview" if with_preview else None,
+        preview_sink=f"{run}/preview",
     )
     run_until_done(query)
     parts = read_batches(spark, f"{run}/counts", _COUNTS_SCHEMA)
