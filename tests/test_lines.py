@@ -21,6 +21,7 @@ CASES = [
     ("running_line_counts_batch", lines.RUNNING_LINE_COUNTS_SQL),
     ("sliding_line_counts", lines.SLIDING_LINE_COUNTS_SQL),
     ("network_batch_counts", lines.NETWORK_BATCH_COUNTS_SQL),
+    ("network_batch_preview", lines.NETWORK_BATCH_PREVIEW_SQL),
     ("dedup_line_counts", lines.DEDUP_LINE_COUNTS_SQL),
     ("dedup_line_counts_batch", lines.DEDUP_LINE_COUNTS_SQL),
     ("file_batch_counts", lines.FILE_BATCH_COUNTS_SQL),
@@ -32,3 +33,13 @@ CASES = [
 def test_matches_duckdb(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_matches(getattr(lines, name)(spark, folder), duck(folder, sql))
+
+
+def test_replay_emits_a_bounded_preview_per_batch(spark, tables):
+    from pyspark.sql import functions as F
+
+    counts, run = lines._replay_interval_counts(spark, tables)
+    shown = spark.read.parquet(f"{run}/preview")
+    assert shown.groupBy("batch_id", "window_start").count().agg(F.max("count")).first()[0] <= 10
+    missing = shown.join(counts, ["window_start", "key", "n"], "left_anti")
+    assert missing.count() == 0
