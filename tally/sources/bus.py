@@ -88,9 +88,26 @@ def unique_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``reason`` and ``record``: the body parsed with a declared ``schema``.
+
+    ``reason`` is null when the body is decodable, else ``null_value``,
+    ``not_utf8`` or ``not_json_object``, the first that applies; ``record``
+    is meaningful only when ``reason`` is null.
+    """
+    text = F.col("value").cast("string")
+    staged = messages.withColumn("_text", F.when(F.is_valid_utf8(text), text))
+    parsed = staged.withColumn("record", parse_json_object(F.col("_text"), schema))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("_text").isNull(), F.lit("not_utf8"))
+        .when(~is_one_object(F.col("_text"), F.col("record")), F.lit("not_json_object"))
+    )
+    return parsed.withColumn("reason", reason).drop("_text")
+
+
 def decode_symbol_events(messages: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when decodable, else ``null_value``, ``not_utf8``
-    or ``not_json_object``, the first that applies) and the typed event
+    """Add ``reason`` (see :func:`decode_messages`) and the typed event
     fields: ``msg_time``, ``msg_key``, ``event_id``, ``account_id``,
     ``symbol``, ``qty``, ``price``, ``event_time``.
 
@@ -99,18 +116,10 @@ def decode_symbol_events(messages: DataFrame) -> DataFrame:
     ISO-8601 text with a zone (or zone-less text read as UTC); anything else
     is null.
     """
-    text = F.col("value").cast("string")
-    staged = messages.withColumn("_text", F.when(F.is_valid_utf8(text), text))
-    parsed = staged.withColumn("_rec", parse_json_object(F.col("_text"), SYMBOL_EVENT_SCHEMA))
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_text").isNull(), F.lit("not_utf8"))
-        .when(~is_one_object(F.col("_text"), F.col("_rec")), F.lit("not_json_object"))
-    )
-    rec = F.col("_rec")
-    return parsed.select(
+    rec = F.col("record")
+    return decode_messages(messages, SYMBOL_EVENT_SCHEMA).select(
         *messages.columns,
-        reason.alias("reason"),
+        "reason",
         F.col("timestamp").alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         json_string(rec.event_id).alias("event_id"),

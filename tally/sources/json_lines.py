@@ -9,7 +9,7 @@ unchanged in ``corrupt_record``. Blank lines give no row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,16 @@ def parse_json_lines(
     )
 
 
-def read_json_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_json_folder(
+    spark: SparkSession, folder: str, schema: StructType, casts: Mapping[str, str] | None = None
+) -> DataFrame:
     """Every line of every JSON-lines file in ``folder``, parsed with ``schema``,
-    with the file's ``path`` in front."""
-    return parse_json_lines(read_text_folder(spark, folder), schema, keep=("path",))
+    with the file's ``path`` in front.
+
+    ``casts`` maps fields to SQL types (for example ``{"age": "int"}``); a
+    value that does not convert becomes null instead of failing the job.
+    """
+    parsed = parse_json_lines(read_text_folder(spark, folder), schema, keep=("path",))
+    for field, sql_type in (casts or {}).items():
+        parsed = parsed.withColumn(field, F.col(field).try_cast(sql_type))
+    return parsed
