@@ -38,3 +38,28 @@ def test_words_match_python_and_sum_to_total(spark, texts):
     expected = Counter(w for t in texts for w in re.split(r"[ \t\r\n]+", t) if w)
     assert got == dict(expected)
     assert sum(got.values()) == sum(expected.values())
+
+
+STAMPS = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=3600 * 5), st.sampled_from(["A", "a", " A", "", "B", "Ａ"])),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(STAMPS, st.integers(min_value=1, max_value=7))
+def test_interval_counts_sum_to_rows_and_ignore_partitioning(spark, rows, parts):
+    import datetime as dt
+
+    from tally.operators.counts import interval_counts
+
+    base = dt.datetime(2024, 3, 4)
+    data = [(base + dt.timedelta(seconds=s), k) for s, k in rows]
+    df = spark.createDataFrame(data, "ts timestamp, key string")
+    one = {(r["window_start"], r["key"]): r["n"] for r in interval_counts(df.coalesce(1), "ts", "key").collect()}
+    many = {(r["window_start"], r["key"]): r["n"] for r in interval_counts(df.repartition(parts), "ts", "key").collect()}
+    assert one == many
+    assert sum(one.values()) == len(rows)
+    expected = Counter((base + dt.timedelta(seconds=s - s % 10), k) for s, k in rows)
+    assert one == dict(expected)
