@@ -10,9 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -68,28 +66,38 @@ _PARTIAL = StructType(
 )
 
 
-def _local_heavy_keys(column: str, error: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
+def _local_heavy_keys(error: float):
+    """Per task: exact counts of the task's values (Arrow's C++ kernels), then
+    only the keys above ``error`` of the task's rows, plus the row total.
+
+    Everything the task runs is defined in here and needs only ``pyarrow``
+    on the workers, not this package.
+    """
+
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def merge(parts):
+            merged = pa.concat_tables(parts).group_by("key").aggregate([("n", "sum")])
+            return merged.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+        parts = []
         total = 0
-        pending = 0
         for batch in batches:
-            total += len(batch)
-            parts.append(batch[column].value_counts(dropna=False))
-            pending += 1
-            if pending >= 64:
-                parts = [pd.concat(parts).groupby(level=0, dropna=False).sum()]
-                pending = 1
+            total += batch.num_rows
+            counted = pc.value_counts(batch.column(0))
+            parts.append(pa.table({"key": counted.field("values"), "n": counted.field("counts")}))
+            if len(parts) >= 64:
+                parts = [merge(parts)]
         if total == 0:
             return
-        counts = pd.concat(parts).groupby(level=0, dropna=False).sum()
-        heavy = counts[counts > error * total]
-        keys = [None if (isinstance(k, float) and pd.isna(k)) else k for k in heavy.index]
-        out = pd.DataFrame({"key": keys, "n": heavy.to_numpy(dtype="int64"), "is_total": False})
-        yield pd.concat(
-            [out, pd.DataFrame({"key": [None], "n": [total], "is_total": [True]})],
-            ignore_index=True,
-        )
+        counts = merge(parts)
+        heavy = counts.filter(pc.greater(counts["n"], error * total))
+        keys = pa.concat_arrays([heavy["key"].cast(pa.string()).combine_chunks(), pa.array([None], pa.string())])
+        ns = pa.concat_arrays([heavy["n"].cast(pa.int64()).combine_chunks(), pa.array([total], pa.int64())])
+        flags = pa.array([False] * heavy.num_rows + [True])
+        yield pa.RecordBatch.from_arrays([keys, ns, flags], names=["key", "n", "is_total"])
 
     return run
 
@@ -107,8 +115,8 @@ def frequent_items(
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    partials = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _local_heavy_keys(column, error), _PARTIAL
+    partials = df.select(F.col(column).cast("string").alias(column)).mapInArrow(
+        _local_heavy_keys(error), _PARTIAL
     )
     merged = partials.groupBy("key", "is_total").agg(F.sum("n").alias("n"))
     total_rows = df.select(F.count(F.lit(1))).scalar()
