@@ -31,6 +31,7 @@ from tally.sources.bus import (
     land_decoded,
     unique_messages,
 )
+from tally.sources.catalog import save_bucketed
 from tally.sources.jdbc import read_jdbc, run_statement
 from tally.sources.tables import read_table, stream_table
 from tally.streaming.batches import read_batches, run_until_done
@@ -296,6 +297,9 @@ SELECT DISTINCT topic, partition, "offset", key, value, timestamp, timestamp_typ
 FROM bus_messages
 """
 
+# Buckets of the account lookup; size them so one bucket fits a task.
+CITY_BUCKETS = 8
+
 _CITY_COUNTS = StructType(
     [
         StructField("city", StringType()),
@@ -309,8 +313,10 @@ def bus_events_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded events joined to the accounts table as it stands: events and
     quantity per account city (null city for unknown or null accounts)."""
     run = new_run_dir(spark, "bus-events-by-city")
-    accounts = read_table(spark, tables_dir, "accounts")
-    query = start_city_counts(_events_stream(spark, tables_dir), accounts, f"{run}/counts", f"{run}/checkpoint")
+    lookup = f"{run_database(spark, run)}.account_cities"
+    cities = read_table(spark, tables_dir, "accounts").select("account_id", "city")
+    save_bucketed(cities, lookup, "account_id", CITY_BUCKETS)
+    query = start_city_counts(_events_stream(spark, tables_dir), spark.table(lookup), f"{run}/counts", f"{run}/checkpoint")
     run_until_done(query)
     return sum_per_key(read_batches(spark, f"{run}/counts", _CITY_COUNTS), ["city"], ["events", "total_qty"])
 

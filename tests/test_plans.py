@@ -36,3 +36,26 @@ def test_database_read_pushes_filters(spark, tables):
     plan = _plan(accounts.accounts_jdbc_filtered_read(spark, tables))
     assert "PushedFilters" in plan
     assert "EqualTo(city,Ostrel)" in plan and "GreaterThanOrEqual(age,30)" in plan
+
+
+def test_bucketed_lookup_is_not_shuffled(spark, tables):
+    from pyspark.sql import functions as F
+
+    from tally.sources.catalog import save_bucketed
+    from tally.streaming.bus import events_by_city
+    from tally.workspace import new_run_dir, run_database
+
+    name = f"{run_database(spark, new_run_dir(spark, 'bucketed'))}.cities"
+    cities = spark.read.parquet(f"{tables}/accounts.parquet").select("account_id", "city")
+    save_bucketed(cities, name, "account_id", 8)
+    events = spark.range(1000).select((F.col("id") % 50 + 1000).alias("account_id"), F.lit(1).cast("bigint").alias("qty"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(events_by_city(events, spark.table(name)))
+    finally:
+        spark.conf.set(key, previous)
+    assert "Bucketed: true" in plan
+    scan = plan[plan.index("Bucketed: true") - 400 : plan.index("Bucketed: true")]
+    assert "Exchange" not in scan
