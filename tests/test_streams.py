@@ -133,3 +133,26 @@ def test_running_totals_carry_across_batches_and_restarts(spark, scratch):
     got = {(r["window_start"].second, r["key"]): (r["n"], r["total"])
            for r in merge_running_counts(read_batches(spark, f"{run}/out", schema)).collect()}
     assert got == {(0, "A"): (2, 2), (10, "B"): (1, 1), (10, "A"): (1, 3), (20, "A"): (2, 5), (40, "B"): (1, 2)}
+
+
+def test_stateful_interval_counts_take_late_rows(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+    from tally.operators.counts import interval_counts
+    from tally.streaming.bus import start_changes
+
+    run = tempfile.mkdtemp(prefix="late-state-", dir=scratch)
+    folder = os.path.join(run, "in")
+    os.makedirs(folder)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    now = time.time() - 100
+    for i, (sec, key) in enumerate([(1, "A"), (60, "B"), (120, "B"), (2, "A")]):
+        path = os.path.join(folder, f"b{i}.parquet")
+        pd.DataFrame({"ts": [pd.Timestamp(base + dt.timedelta(seconds=sec))], "key": [key]}).to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (now + i, now + i))
+    stream = spark.readStream.schema("ts timestamp, key string").option("maxFilesPerTrigger", 1).parquet(folder)
+    run_until_done(start_changes(interval_counts(stream, "ts", "key", "1 minute"), f"{run}/c", f"{run}/cp"))
+    schema = StructType([StructField("window_start", TimestampType()), StructField("key", StringType()), StructField("n", LongType())])
+    got = {(r["window_start"], r["key"]): r["n"] for r in latest_per_key(read_batches(spark, f"{run}/c", schema), ["window_start", "key"], ["n"]).collect()}
+    start = dt.datetime(2024, 1, 1)
+    assert got == {(start, "A"): 2, (start + dt.timedelta(minutes=1), "B"): 1, (start + dt.timedelta(minutes=2), "B"): 1}
