@@ -34,13 +34,12 @@ from tally.sources.bus import (
 from tally.sources.catalog import save_bucketed
 from tally.sources.jdbc import read_jdbc, run_statement
 from tally.sources.tables import read_table, stream_table
-from tally.streaming.batches import read_batches, run_until_done
+from tally.streaming.batches import read_batches, run_until_done, start_changes
 from tally.streaming.bus import (
     first_occurrences,
     interval_symbol_counts,
     jdbc_upsert,
     start_batch_sql,
-    start_changes,
     start_city_counts,
     start_jdbc_counts,
     start_landing,

@@ -10,8 +10,9 @@ survive a stop and restart through the checkpoint.
 from tally.streaming.batches import (
     read_batches,
     run_until_done,
+    start_changes,
     start_per_batch,
     write_batch,
 )
 
-__all__ = ["read_batches", "run_until_done", "start_per_batch", "write_batch"]
+__all__ = ["read_batches", "run_until_done", "start_changes", "start_per_batch", "write_batch"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.counts import word_counts
-from tally.streaming.batches import start_per_batch, write_batch
+from tally.streaming.batches import start_changes
 
 
 def start_word_count_stream(
@@ -19,9 +19,4 @@ def start_word_count_stream(
     new totals of the words it changed under its batch id; the latest total
     per word is the current count (see ``latest_per_key``).
     """
-    totals = word_counts(lines, text)
-
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, sink, batch_id)
-
-    return start_per_batch(totals, per_batch, checkpoint, trigger, output_mode="update")
+    return start_changes(word_counts(lines, text), sink, checkpoint, trigger)

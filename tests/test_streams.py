@@ -139,7 +139,7 @@ def test_stateful_interval_counts_take_late_rows(spark, scratch):
     from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
     from tally.operators.counts import interval_counts
-    from tally.streaming.bus import start_changes
+    from tally.streaming.batches import start_changes
 
     run = tempfile.mkdtemp(prefix="late-state-", dir=scratch)
     folder = os.path.join(run, "in")
