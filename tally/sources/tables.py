@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,17 +18,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = 1000
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    files_per_trigger: int | None = 1000,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """Table ``name`` as a stream of its Parquet files, with the stored schema.
+    """Table ``name`` as a stream of its Parquet files.
 
-    A table kept as one file is streamed from its folder through a file-name
+    Without ``schema`` the stored schema is read from the files first. A
+    table kept as one file is streamed from its folder through a file-name
     filter, since a file stream watches folders. ``files_per_trigger`` bounds
     the size of each micro-batch, so replaying a large table runs as many
     bounded micro-batches (also under ``availableNow``).
     """
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
