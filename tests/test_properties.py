@@ -21,7 +21,7 @@ def python_lines(text: str) -> list[str]:
     return parts[:-1] if parts and parts[-1] == "" else parts
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(TEXTS)
 def test_lines_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "content string").repartition(3)
@@ -30,7 +30,7 @@ def test_lines_match_python(spark, texts):
     assert {r["key"]: r["n"] for r in got.collect()} == dict(expected)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(TEXTS)
 def test_words_match_python_and_sum_to_total(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
@@ -47,7 +47,7 @@ STAMPS = st.lists(
 )
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(STAMPS, st.integers(min_value=1, max_value=7))
 def test_interval_counts_sum_to_rows_and_ignore_partitioning(spark, rows, parts):
     import datetime as dt
