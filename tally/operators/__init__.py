@@ -6,8 +6,10 @@ from tally.operators.counts import (
     dedup_interval_counts,
     interval_counts,
     interval_totals,
+    rollup_counts,
     running_counts,
     sliding_counts,
+    sliding_from_counts,
     word_counts,
 )
 from tally.operators.ranking import preview, top_k, top_k_per_group
@@ -24,9 +26,11 @@ __all__ = [
     "latest_per_key",
     "preview",
     "quantile_sketch",
+    "rollup_counts",
     "running_counts",
     "sketch_quantiles",
     "sliding_counts",
+    "sliding_from_counts",
     "sql_over",
     "sum_per_key",
     "top_k",

@@ -72,6 +72,37 @@ def sliding_counts(
     )
 
 
+def rollup_counts(counts: DataFrame, width: str, key: str = "key") -> DataFrame:
+    """Counts per coarser interval from finer (window_start, key, n) counts.
+
+    ``width`` must be a multiple of the finer width, so each finer interval
+    falls in exactly one coarser one. The input is already folded per key,
+    so one pass over raw rows can feed several reports.
+    """
+    window = F.window("window_start", width)
+    return (
+        counts.groupBy(window.alias("window"), key)
+        .agg(F.sum("n").alias("n"))
+        .select(F.col("window.start").alias("window_start"), key, "n")
+    )
+
+
+def sliding_from_counts(counts: DataFrame, width: str, slide: str, key: str = "key") -> DataFrame:
+    """Sliding-window counts from finer interval counts whose width divides
+    ``slide``: each finer interval is added to every window covering it."""
+    window = F.window("window_start", width, slide)
+    return (
+        counts.groupBy(window.alias("window"), key)
+        .agg(F.sum("n").alias("n"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            key,
+            "n",
+        )
+    )
+
+
 def interval_totals(counts: DataFrame) -> DataFrame:
     """Per interval of :func:`interval_counts` output: ``lines`` (rows) and
     ``distinct_keys`` (keys seen). Re-aggregates the per-key counts, so the

@@ -43,3 +43,14 @@ def test_replay_emits_a_bounded_preview_per_batch(spark, tables):
     assert shown.groupBy("batch_id", "window_start").count().agg(F.max("count")).first()[0] <= 10
     missing = shown.join(counts, ["window_start", "key", "n"], "left_anti")
     assert missing.count() == 0
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_rollups_from_ten_second_counts(spark, request, which):
+    from tally.operators.counts import interval_counts, rollup_counts, sliding_from_counts
+    from tally.sources.tables import read_table
+
+    folder = request.getfixturevalue(which)
+    ten = interval_counts(read_table(spark, folder, "line_arrivals"), "arrived_at", "value", "10 seconds")
+    assert_matches(rollup_counts(ten, "1 hour"), lines.hourly_line_counts(spark, folder).toPandas())
+    assert_matches(sliding_from_counts(ten, "30 seconds", "10 seconds"), lines.sliding_line_counts(spark, folder).toPandas())
