@@ -161,10 +161,10 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_lines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hour of arrival, the ten most frequent lines (ties by key)."""
+def top_lines_per_hour(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per hour of arrival, the ten (``k``) most frequent lines (ties by key)."""
     hourly = hourly_line_counts(spark, tables_dir)
-    return top_k_per_group(hourly, "window_start", _by_count(), 10).select(
+    return top_k_per_group(hourly, "window_start", _by_count(), k).select(
         "window_start", "rank", "key", "n"
     )
 
@@ -176,9 +176,9 @@ QUALIFY rank <= 10
 """
 
 
-def top_lines_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hundred most frequent lines over all arrivals (ties by key)."""
-    return top_k(line_counts(spark, tables_dir), _by_count(), 100).select("rank", "key", "n")
+def top_lines_overall(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The hundred (``k``) most frequent lines over all arrivals (ties by key)."""
+    return top_k(line_counts(spark, tables_dir), _by_count(), k).select("rank", "key", "n")
 
 
 TOP_LINES_OVERALL_SQL = f"""
@@ -188,11 +188,11 @@ QUALIFY rank <= 100
 """
 
 
-def hourly_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hour, the first ten keys in key order with their counts, flagged
-    ``truncated`` when the hour held more keys."""
+def hourly_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
+    """Per hour, the first ten (``rows``) keys in key order with their counts,
+    flagged ``truncated`` when the hour held more keys."""
     hourly = hourly_line_counts(spark, tables_dir)
-    return preview(hourly, "window_start", [F.col("key").asc()], 10).select(
+    return preview(hourly, "window_start", [F.col("key").asc()], rows).select(
         "window_start", "key", "n", "truncated"
     )
 
@@ -228,10 +228,12 @@ def approx_distinct_lines_per_hour(spark: SparkSession, tables_dir: str) -> Data
     return est.select(F.col("window.start").alias("window_start"), "lines", "distinct_est")
 
 
-def approx_top_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines making up at least 1 % of all arrivals, with counts that are low
-    by at most 0.1 % of all arrivals."""
-    return frequent_items(_lines(spark, tables_dir), "value", support=0.01, error=0.001)
+def approx_top_lines(
+    spark: SparkSession, tables_dir: str, support: float = 0.01, error: float = 0.001
+) -> DataFrame:
+    """Lines making up at least 1 % (``support``) of all arrivals, with counts
+    that are low by at most 0.1 % (``error``) of all arrivals."""
+    return frequent_items(_lines(spark, tables_dir), "value", support=support, error=error)
 
 
 def running_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,15 +374,18 @@ SELECT landed_file, value AS key, count(*) AS n FROM line_arrivals GROUP BY 1, 2
 """
 
 
-def sent_window_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sent_window_counts_watermark(
+    spark: SparkSession, tables_dir: str, allowed_delay: str = "1 minute"
+) -> DataFrame:
     """Per 10-second interval of sender time, each line's count, emitted only
-    for intervals the watermark has closed; lines more than a minute behind
-    the newest sender time seen are dropped as late."""
+    for intervals the watermark has closed; lines more than a minute
+    (``allowed_delay``) behind the newest sender time seen are dropped."""
     run = new_run_dir(spark, "sent-window-counts")
     query = start_closed_window_counts(
         stream_table(spark, tables_dir, TABLE),
         table_dir=f"{run}/counts",
         checkpoint=f"{run}/checkpoint",
+        allowed_delay=allowed_delay,
     )
     run_until_done(query)
     return spark.read.parquet(f"{run}/counts")
