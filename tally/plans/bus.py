@@ -8,7 +8,7 @@ on a live subscription (:func:`tally.sources.bus.read_kafka`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -24,6 +24,7 @@ from tally.operators.sketches import approx_distinct_per_group
 from tally.sources.bus import (
     BAD_COLUMNS,
     DECODED_COLUMNS,
+    HEARTBEAT_TOPIC,
     MAIN_TOPIC,
     RETRY_TOPIC,
     decodable,
@@ -156,6 +157,59 @@ def approx_distinct_accounts_per_symbol(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def sender_heartbeat_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender on the heartbeat topic: heartbeats (each captured message
+    once), first and last message time, and the longest silence between two
+    consecutive heartbeats in seconds (null with a single heartbeat).
+
+    Gaps are found inside (sender, hour) buckets first and then between
+    consecutive non-empty buckets, so a sender with a large share of the
+    heartbeats never has its whole history sorted in one task.
+    """
+    beats = _messages(spark, tables_dir).filter(F.col("topic") == F.lit(HEARTBEAT_TOPIC))
+    beats = unique_messages(beats).select(
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("sender"),
+        F.unix_micros("timestamp").alias("us"),
+    )
+    hour = F.floor(F.col("us") / F.lit(3_600_000_000)).alias("hour")
+    in_hour = Window.partitionBy("sender", "hour").orderBy("us")
+    bucketed = beats.select("sender", hour, "us").withColumn("gap", F.col("us") - F.lag("us").over(in_hour))
+    buckets = bucketed.groupBy("sender", "hour").agg(
+        F.count(F.lit(1)).alias("beats"),
+        F.min("us").alias("first_us"),
+        F.max("us").alias("last_us"),
+        F.max("gap").alias("inner_gap"),
+    )
+    across = Window.partitionBy("sender").orderBy("hour")
+    joined = buckets.withColumn("gap", F.col("first_us") - F.lag("last_us").over(across))
+    per_sender = joined.groupBy("sender").agg(
+        F.sum("beats").alias("heartbeats"),
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.max(F.greatest("inner_gap", "gap")).alias("max_gap_us"),
+    )
+    return per_sender.select(
+        "sender",
+        "heartbeats",
+        F.timestamp_micros("first_us").alias("first_time"),
+        F.timestamp_micros("last_us").alias("last_time"),
+        (F.col("max_gap_us") / F.lit(1_000_000)).alias("max_gap_seconds"),
+    )
+
+
+SENDER_HEARTBEAT_GAPS_SQL = """
+WITH beats AS (
+  SELECT DISTINCT topic, partition, "offset", key, timestamp FROM bus_messages WHERE topic = 'sender-heartbeats'),
+gaps AS (
+  SELECT coalesce(try(decode(key)), '') AS sender, timestamp,
+         epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER (PARTITION BY coalesce(try(decode(key)), '') ORDER BY timestamp) AS gap
+  FROM beats)
+SELECT sender, count(*) AS heartbeats, min(timestamp) AS first_time, max(timestamp) AS last_time,
+       max(gap) / 1000000.0 AS max_gap_seconds
+FROM gaps GROUP BY sender
+"""
+
+
 _INTERVAL_COUNTS = StructType(
     [
         StructField("window_start", TimestampType()),

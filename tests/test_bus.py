@@ -10,6 +10,7 @@ from tests.oracle import assert_matches, duck
 CASES = [
     (bus.bus_message_decode, bus.BUS_MESSAGE_DECODE_SQL),
     (bus.bus_partition_progress, bus.BUS_PARTITION_PROGRESS_SQL),
+    (bus.sender_heartbeat_gaps, bus.SENDER_HEARTBEAT_GAPS_SQL),
     (bus.bus_bad_messages, bus.BUS_BAD_MESSAGES_SQL),
     (bus.bus_dedup_events, bus.BUS_DEDUP_EVENTS_SQL),
     (bus.bus_interval_counts, bus.BUS_INTERVAL_COUNTS_SQL),
