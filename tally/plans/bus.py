@@ -70,8 +70,11 @@ def bus_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     message. Undecodable messages go to a quarantine folder written in the
     same pass; the decoded events are returned."""
     run = new_run_dir(spark, "bus-decode")
-    land_decoded(_main_topic(spark, tables_dir), f"{run}/decoded")
-    return spark.read.parquet(f"{run}/decoded/outcome=good").select(*DECODED_COLUMNS)
+    decoded = _main_topic(spark, tables_dir)
+    land_decoded(decoded, f"{run}/decoded")
+    schema = decoded.select(*DECODED_COLUMNS, "value", "reason", F.lit("good").alias("outcome")).schema
+    landed = spark.read.schema(schema).parquet(f"{run}/decoded")
+    return landed.filter(F.col("outcome") == F.lit("good")).select(*DECODED_COLUMNS)
 
 
 _DECODE_SQL_TEMPLATE = """

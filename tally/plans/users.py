@@ -27,8 +27,11 @@ def user_json_corrupt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     line number. The job writes good records and quarantined lines to
     separate folders in one pass and returns the quarantine."""
     run = new_run_dir(spark, "user-json-quarantine")
-    land_users(user_json_scan(spark, tables_dir), f"{run}/users")
-    corrupt = spark.read.parquet(f"{run}/users/outcome=corrupt")
+    parsed = user_json_scan(spark, tables_dir)
+    land_users(parsed, f"{run}/users")
+    schema = parsed.withColumn("outcome", F.lit("good")).schema
+    landed = spark.read.schema(schema).parquet(f"{run}/users")
+    corrupt = landed.filter(F.col("outcome") == F.lit("corrupt"))
     return corrupt.select("path", "line_no", F.col("corrupt_record").alias("value"))
 
 

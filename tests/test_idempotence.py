@@ -63,3 +63,17 @@ def test_replayed_upsert_batch_does_not_double(spark):
     assert sorted(_rows(read_jdbc(spark, url, "counts")), key=str) == sorted(
         [(w, "A", 5), (w, None, 1), (w, "B", 1)], key=str
     )
+
+
+def test_empty_quarantine_reads_back_empty(spark, scratch):
+    import os
+
+    from tally.plans import users
+
+    folder = tempfile.mkdtemp(prefix="tables-", dir=scratch)
+    # Made-up user lines, all valid, so the quarantine stays empty.
+    lines = spark.createDataFrame([("u/a.json", 1, '{"name":"ann","age":"3"}'), ("u/a.json", 2, '{"name":"bo"}')],
+                                  "path string, line_no int, value string")
+    lines.coalesce(1).write.parquet(os.path.join(folder, "user_json_lines.parquet"))
+    assert users.user_json_corrupt_lines(spark, folder).count() == 0
+    assert users.user_json_scan(spark, folder).filter("corrupt_record IS NULL").count() == 2
