@@ -343,7 +343,11 @@ def bus_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"{run_database(spark, run)}.bus_landing"
     path = f"{run}/bus_landing"
     run_until_done(start_landing(stream_table(spark, tables_dir, TABLE), name, path, f"{run}/checkpoint"))
-    landed = spark.read.parquet(path)
+    schema = (
+        "partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, timestamp_type INT, "
+        "topic STRING, day DATE"
+    )
+    landed = spark.read.schema(schema).parquet(path)
     return landed.select("topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type", "day")
 
 

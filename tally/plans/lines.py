@@ -388,4 +388,4 @@ def sent_window_counts_watermark(
         allowed_delay=allowed_delay,
     )
     run_until_done(query)
-    return spark.read.parquet(f"{run}/counts")
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(f"{run}/counts")

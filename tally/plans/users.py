@@ -53,7 +53,8 @@ def user_json_stream_scan(spark: SparkSession, landed_dir: str, run_dir: str) ->
     landed = spark.readStream.schema(schema).parquet(landed_dir)
     query = start_user_json_stream(landed, f"{run_dir}/users", f"{run_dir}/checkpoint")
     run_until_done(query)
-    return spark.read.parquet(f"{run_dir}/users")
+    schema = "path STRING, line_no INT, name STRING, sex STRING, age INT, corrupt_record STRING"
+    return spark.read.schema(schema).parquet(f"{run_dir}/users")
 
 
 USER_JSON_SCAN_SQL = """
