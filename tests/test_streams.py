@@ -156,3 +156,21 @@ def test_stateful_interval_counts_take_late_rows(spark, scratch):
     got = {(r["window_start"], r["key"]): r["n"] for r in latest_per_key(read_batches(spark, f"{run}/c", schema), ["window_start", "key"], ["n"]).collect()}
     start = dt.datetime(2024, 1, 1)
     assert got == {(start, "A"): 2, (start + dt.timedelta(minutes=1), "B"): 1, (start + dt.timedelta(minutes=2), "B"): 1}
+
+
+def test_read_batches_of_an_untouched_sink_is_empty(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
+    empty = read_batches(spark, os.path.join(tempfile.mkdtemp(prefix="sink-", dir=scratch), "never"), schema)
+    assert empty.columns == ["key", "n", "batch_id"] and empty.count() == 0
+
+
+def test_stream_over_an_empty_folder_writes_nothing(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    run = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    os.makedirs(f"{run}/in")
+    run_until_done(start_batch_counts(stream_text_folder(spark, f"{run}/in"), f"{run}/out", f"{run}/cp"))
+    schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
+    assert read_batches(spark, f"{run}/out", schema).count() == 0
