@@ -12,7 +12,8 @@ def test_runs_a_job_and_saves_it(tables, spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir="/tmp"), "top")
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run(
-        [sys.executable, "-m", "tally", "lines.top_lines_overall", tables, "--out", out, "--shuffle-partitions", "8"],
+        [sys.executable, "-m", "tally", "lines.top_lines_overall", tables, "--out", out,
+         "--shuffle-partitions", "8", "--set", "k=7"],
         cwd=repo,
         check=True,
         timeout=300,
@@ -20,4 +21,4 @@ def test_runs_a_job_and_saves_it(tables, spark):
     )
     saved = spark.read.parquet(out)
     assert saved.columns == ["rank", "key", "n"]
-    assert saved.count() == 100
+    assert saved.count() == 7
