@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from tally.operators.changelog import latest_per_key, sum_per_key
 from tally.operators.sketches import approx_distinct_per_group
+from tally.operators.sql import sql_over
 from tally.sources.bus import (
     BAD_COLUMNS,
     DECODED_COLUMNS,
@@ -256,14 +257,18 @@ _SYMBOL_TOTALS = StructType(
 )
 
 
-def bus_stream_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bus_stream_sql(spark: SparkSession, tables_dir: str, query: str = SYMBOL_TOTALS_QUERY) -> DataFrame:
     """SQL over a view of the decoded symbol-event stream: events and
-    quantity per symbol, kept across restarts without double counting."""
+    quantity per symbol, kept across restarts without double counting.
+
+    ``query`` may be any aggregate over the view ``symbol_events`` that
+    returns ``symbol``, ``events`` and ``total_qty``.
+    """
     run = new_run_dir(spark, "bus-stream-sql")
-    query = start_stream_sql(
-        _events_stream(spark, tables_dir), "symbol_events", SYMBOL_TOTALS_QUERY, f"{run}/changes", f"{run}/checkpoint"
+    stream = start_stream_sql(
+        _events_stream(spark, tables_dir), "symbol_events", query, f"{run}/changes", f"{run}/checkpoint"
     )
-    run_until_done(query)
+    run_until_done(stream)
     changes = read_batches(spark, f"{run}/changes", _SYMBOL_TOTALS)
     return latest_per_key(changes, ["symbol"], ["events", "total_qty"])
 
@@ -274,15 +279,18 @@ FROM ({BUS_MESSAGE_DECODE_SQL}) GROUP BY symbol
 """
 
 
-def bus_batch_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-symbol SQL run on each micro-batch of the decoded stream
-    separately; every batch's result is kept with its ``batch_id``."""
+def bus_batch_sql(spark: SparkSession, tables_dir: str, query: str = SYMBOL_TOTALS_QUERY) -> DataFrame:
+    """A caller's SQL (by default events and quantity per symbol) run on each
+    micro-batch of the decoded stream separately, over the view
+    ``symbol_events``; every batch's result is kept with its ``batch_id``."""
     run = new_run_dir(spark, "bus-batch-sql")
-    query = start_batch_sql(
-        _events_stream(spark, tables_dir), "symbol_events", SYMBOL_TOTALS_QUERY, f"{run}/results", f"{run}/checkpoint"
-    )
-    run_until_done(query)
-    return read_batches(spark, f"{run}/results", _SYMBOL_TOTALS).select("batch_id", "symbol", "events", "total_qty")
+    events = _events_stream(spark, tables_dir)
+    stream = start_batch_sql(events, "symbol_events", query, f"{run}/results", f"{run}/checkpoint")
+    run_until_done(stream)
+    # The query planned over an empty batch gives its result schema.
+    result_schema = sql_over(spark.createDataFrame([], events.schema), "symbol_events", query).schema
+    results = read_batches(spark, f"{run}/results", result_schema)
+    return results.select("batch_id", *result_schema.fieldNames())
 
 
 _FIRST = StructType(

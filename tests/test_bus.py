@@ -26,3 +26,10 @@ CASES = [
 def test_matches_duckdb(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), duck(folder, sql))
+
+
+def test_batch_sql_runs_the_callers_query(spark, tables):
+    got = bus.bus_batch_sql(spark, tables, "SELECT count(*) AS n, count(DISTINCT symbol) AS symbols FROM symbol_events")
+    assert got.columns == ["batch_id", "n", "symbols"]
+    decoded = bus.bus_message_decode(spark, tables)
+    assert sum(r["n"] for r in got.collect()) == decoded.count()
