@@ -54,3 +54,13 @@ def test_rollups_from_ten_second_counts(spark, request, which):
     ten = interval_counts(read_table(spark, folder, "line_arrivals"), "arrived_at", "value", "10 seconds")
     assert_matches(rollup_counts(ten, "1 hour"), lines.hourly_line_counts(spark, folder).toPandas())
     assert_matches(sliding_from_counts(ten, "30 seconds", "10 seconds"), lines.sliding_line_counts(spark, folder).toPandas())
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_closed_windows_never_exceed_exact_counts(spark, request, which):
+    folder = request.getfixturevalue(which)
+    closed = lines.sent_window_counts_watermark(spark, folder)
+    exact = lines.sent_interval_counts(spark, folder).withColumnRenamed("n", "exact")
+    joined = closed.join(exact, ["window_start", "key"], "left")
+    assert joined.filter("exact IS NULL OR n > exact").count() == 0
+    assert closed.groupBy("window_start", "key").count().filter("count > 1").count() == 0
