@@ -183,16 +183,18 @@ def start_running_counts(
     ts: str = "arrived_at",
     key: str = "value",
     width: str = "10 seconds",
+    full_every: int = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-interval counts with each key's running total since the start.
 
-    Each micro-batch counts its lines per interval and key, adds the key's
-    total from the previous batch's snapshot (a written table, read back,
-    so lineage never grows), and writes both its rows and the new snapshot
-    under its batch id; the snapshot is derived from the rows just written,
-    so the batch's input is read once. A replayed batch reads the same snapshot and
-    replaces its own outputs, and a restart continues from the last one.
+    Each micro-batch counts its lines per interval and key and adds the
+    key's total so far. Totals live in written tables, so lineage never
+    grows: every batch writes the new totals of the keys it touched (a
+    delta), and every ``full_every`` batches also a full snapshot. A batch
+    finds the totals so far in the last snapshot and the deltas after it,
+    at batch ids it computes, so a replayed batch reads the same inputs and
+    replaces its own outputs, and a restart continues where it stopped.
     Intervals must arrive in time order; an interval split over two
     batches is merged on read (counts summed, the later total kept).
     """
@@ -200,7 +202,7 @@ def start_running_counts(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts = interval_counts(batch, ts, key, width)
-        prior = _totals_snapshot(spark, totals_dir, batch_id - 1)
+        prior = _totals_so_far(spark, totals_dir, batch_id, full_every)
         in_batch = Window.partitionBy("key").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
         rows = counts.join(prior, "key", "left").select(
             "window_start",
@@ -210,20 +212,38 @@ def start_running_counts(
         )
         write_batch(rows, sink, batch_id)
         written = spark.read.parquet(f"{sink}/batch_id={batch_id}")
-        sums = written.groupBy("key").agg(F.sum("n").alias("added"))
-        totals = prior.join(sums, "key", "full").select(
-            "key", (F.coalesce(F.col("prior"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("prior")
-        )
-        write_batch(totals, totals_dir, batch_id)
+        delta = written.groupBy("key").agg(F.max("total").alias("prior"))
+        write_batch(delta, f"{totals_dir}/delta", batch_id)
+        if batch_id % full_every == full_every - 1:
+            latest = _latest_totals(prior.withColumn("v", F.lit(0)), delta.withColumn("v", F.lit(1)))
+            write_batch(latest, f"{totals_dir}/full", batch_id)
 
     return start_per_batch(lines, per_batch, checkpoint, trigger)
 
 
-def _totals_snapshot(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame:
-    schema = "key STRING, prior BIGINT"
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{totals_dir}/batch_id={batch_id}")
+_TOTALS = "key STRING, prior BIGINT"
+
+
+def _totals_so_far(spark: SparkSession, totals_dir: str, batch_id: int, full_every: int) -> DataFrame:
+    """Per-key totals after batch ``batch_id - 1``: the last full snapshot
+    before it plus the deltas written since."""
+    last_full = (batch_id // full_every) * full_every - 1
+    parts = []
+    if last_full >= 0:
+        parts.append(spark.read.schema(_TOTALS).parquet(f"{totals_dir}/full/batch_id={last_full}").withColumn("v", F.lit(last_full)))
+    for b in range(max(last_full + 1, 0), batch_id):
+        parts.append(spark.read.schema(_TOTALS).parquet(f"{totals_dir}/delta/batch_id={b}").withColumn("v", F.lit(b)))
+    if not parts:
+        return spark.createDataFrame([], _TOTALS)
+    return _latest_totals(*parts)
+
+
+def _latest_totals(*parts: DataFrame) -> DataFrame:
+    """The total with the highest version ``v`` per key."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("key").agg(F.max_by("prior", "v").alias("prior"))
 
 
 def merge_running_counts(parts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import time
 
 import pandas as pd
+import pytest
 
 from tally.operators.changelog import latest_per_key
 from tally.plans.text import word_count_stream
@@ -101,7 +102,8 @@ def test_closed_windows_drop_late_rows(spark, scratch):
     assert got == {(start, "A"): 1, (start + dt.timedelta(minutes=1), "B"): 1}
 
 
-def test_running_totals_carry_across_batches_and_restarts(spark, scratch):
+@pytest.mark.parametrize("full_every", [1, 2, 10])
+def test_running_totals_carry_across_batches_and_restarts(spark, scratch, full_every):
     from tally.streaming.lines import merge_running_counts, start_running_counts
     from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -121,7 +123,8 @@ def test_running_totals_carry_across_batches_and_restarts(spark, scratch):
 
     def run_once() -> None:
         stream = spark.readStream.schema("ts timestamp, key string").option("maxFilesPerTrigger", 1).parquet(folder)
-        run_until_done(start_running_counts(stream, f"{run}/out", f"{run}/totals", f"{run}/cp", ts="ts", key="key"))
+        run_until_done(start_running_counts(stream, f"{run}/out", f"{run}/totals", f"{run}/cp", ts="ts", key="key",
+                                            full_every=full_every))
 
     land(0)
     land(1)
