@@ -25,7 +25,8 @@ PreviewHandler = Callable[[DataFrame, int], None]
 def print_preview(shown: DataFrame, batch_id: int) -> None:
     """Print a batch's preview pairs, as the console job does."""
     print(f"-------- batch {batch_id} --------")
-    shown.orderBy("window_start", "key").show(truncate=False)
+    order = [c for c in ("window_start", "key") if c in shown.columns]
+    shown.orderBy(*order).show(truncate=False)
 
 
 def start_interval_counts(
@@ -250,3 +251,30 @@ def merge_running_counts(parts: DataFrame) -> DataFrame:
     """Merge per-batch running-count rows: an interval split over batches
     sums its counts and keeps the later (larger) total."""
     return parts.groupBy("window_start", "key").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
+
+
+def start_live_line_counts(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    interval: str = "10 seconds",
+    rows: int = 10,
+    key: str = "value",
+    on_preview: PreviewHandler | None = print_preview,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The continuous job on any line stream: every ``interval`` of processing
+    time, count each whole line that arrived since the last batch (counts
+    restart every batch), write the counts under the batch id and show at
+    most ``rows`` pairs, first in key order, flagged when more were left out.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count_by_key(batch, key), sink, batch_id)
+        if on_preview is None:
+            return
+        written = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id}")
+        shown = preview(written.withColumn("batch_id", F.lit(batch_id)), "batch_id", [F.col("key")], rows)
+        on_preview(shown.select("key", "n", "truncated"), batch_id)
+
+    return start_per_batch(lines, per_batch, checkpoint, trigger or {"processingTime": interval})
