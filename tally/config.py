@@ -22,7 +22,8 @@ def recommended_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
       Streaming checkpoints fix it for the life of a query.
     * 128 MB input splits keep scan tasks short.
     * RocksDB keeps de-duplication and aggregation state on disk, so state
-      larger than memory survives.
+      larger than memory survives; changelog checkpointing uploads only each
+      batch's state changes rather than whole snapshots.
     * UTC session time, so zone-less text and day boundaries are UTC.
     """
     return {
@@ -33,6 +34,7 @@ def recommended_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
     }
 
