@@ -77,3 +77,13 @@ def test_empty_quarantine_reads_back_empty(spark, scratch):
     lines.coalesce(1).write.parquet(os.path.join(folder, "user_json_lines.parquet"))
     assert users.user_json_corrupt_lines(spark, folder).count() == 0
     assert users.user_json_scan(spark, folder).filter("corrupt_record IS NULL").count() == 2
+
+
+def test_external_table_lives_at_its_path(spark, scratch):
+    import os
+
+    db = run_database(spark, new_run_dir(spark, "external"))
+    where = os.path.join(tempfile.mkdtemp(prefix="ext-", dir=scratch), "people")
+    save_table(spark.createDataFrame([(1, "x")], "id long, city string"), f"{db}.people", partition_by=["city"], path=where)
+    assert os.path.isdir(os.path.join(where, "city=x"))
+    assert _rows(load_table(spark, f"{db}.people", ["id", "city"])) == [(1, "x")]

@@ -177,3 +177,15 @@ def test_stream_over_an_empty_folder_writes_nothing(spark, scratch):
     run_until_done(start_batch_counts(stream_text_folder(spark, f"{run}/in"), f"{run}/out", f"{run}/cp"))
     schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
     assert read_batches(spark, f"{run}/out", schema).count() == 0
+
+
+def test_parquet_line_stream(spark, scratch, tables):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tally.sources.lines import read_lines
+
+    run = tempfile.mkdtemp(prefix="pq-lines-", dir=scratch)
+    spark.createDataFrame([("A",), ("A",), ("b",)], "value string").coalesce(1).write.parquet(f"{run}/in")
+    run_until_done(start_batch_counts(read_lines(spark, "parquet", f"{run}/in"), f"{run}/out", f"{run}/cp"))
+    schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
+    assert {r["key"]: r["n"] for r in read_batches(spark, f"{run}/out", schema).collect()} == {"A": 2, "b": 1}
