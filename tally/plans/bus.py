@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tally.operators.changelog import latest_per_key, sum_per_key
-from tally.operators.sketches import approx_distinct_per_group
+from tally.operators.sketches import approx_distinct_per_group, quantile_sketch, sketch_quantiles
 from tally.operators.sql import sql_over
 from tally.sources.bus import (
     BAD_COLUMNS,
@@ -161,6 +161,30 @@ def approx_distinct_accounts_per_symbol(spark: SparkSession, tables_dir: str) ->
     )
 
 
+DELAY_RANKS = [0.5, 0.9, 0.99]
+
+
+def event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol-events partition: decoded events, events with an event
+    time, events produced more than a minute after their event time, the
+    largest delay, and the median, 90th and 99th percentile delay in
+    milliseconds (message time minus event time) from quantile sketches."""
+    events = decodable(_main_topic(spark, tables_dir))
+    delay_ms = F.floor((F.unix_micros("msg_time") - F.unix_micros("event_time")) / F.lit(1000)).cast("bigint")
+    per_partition = events.select("partition", "event_time", delay_ms.alias("delay_ms")).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("event_time").alias("timed_events"),
+        F.count(F.when(F.col("delay_ms") > 60_000, 1)).alias("late_events"),
+        F.max("delay_ms").alias("max_delay_ms"),
+        quantile_sketch("delay_ms").alias("_sketch"),
+    )
+    q = sketch_quantiles(F.col("_sketch"), DELAY_RANKS)
+    return per_partition.select(
+        "partition", "events", "timed_events", "late_events", "max_delay_ms",
+        q[0].alias("delay_p50_ms"), q[1].alias("delay_p90_ms"), q[2].alias("delay_p99_ms"),
+    )
+
+
 def sender_heartbeat_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender on the heartbeat topic: heartbeats (each captured message
     once), first and last message time, and the longest silence between two

@@ -106,3 +106,29 @@ def test_arrival_lag_quantiles(spark, request, which):
             lo = bisect.bisect_left(values, est) / len(values)
             hi = bisect.bisect_right(values, est) / len(values)
             assert lo - 0.03 <= rank <= hi + 0.03, (sender, name, est, lo, hi)
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_event_delay_quantiles(spark, request, which):
+    import bisect
+
+    folder = request.getfixturevalue(which)
+    got = {r["partition"]: r for r in bus.event_delay_quantiles(spark, folder).collect()}
+    delays: dict = {}
+    events: dict = {}
+    for r in bus.bus_message_decode(spark, folder).select("partition", "msg_time", "event_time").collect():
+        events[r["partition"]] = events.get(r["partition"], 0) + 1
+        if r["event_time"] is not None:
+            d = r["msg_time"] - r["event_time"]
+            delays.setdefault(r["partition"], []).append(((d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds) // 1000)
+    assert set(got) == set(events)
+    for part, row in got.items():
+        values = sorted(delays.get(part, []))
+        assert row["events"] == events[part] and row["timed_events"] == len(values)
+        assert row["late_events"] == sum(v > 60_000 for v in values)
+        if values:
+            assert row["max_delay_ms"] == values[-1]
+            for rank, name in [(0.5, "delay_p50_ms"), (0.9, "delay_p90_ms"), (0.99, "delay_p99_ms")]:
+                lo = bisect.bisect_left(values, row[name]) / len(values)
+                hi = bisect.bisect_right(values, row[name]) / len(values)
+                assert lo - 0.03 <= rank <= hi + 0.03
