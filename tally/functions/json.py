@@ -2,10 +2,12 @@
 
 ``from_json`` (Jackson underneath) rejects cut-off text, arrays and bare
 scalars, but it stops after the first value and so accepts text such as
-``{"a":1}{"b":2}``. :func:`parse_json_object` adds the missing check - that
-nothing but white space follows the first object - as two regular
-expressions evaluated in the JVM: JSON strings are blanked out, then the
-remaining braces must form exactly one balanced group.
+``{"a":1}{"b":2}``. :func:`is_one_object` adds the missing check - that
+nothing but white space follows the first object - in the JVM: when the
+only closing brace ends the text it holds at once; otherwise JSON strings
+are blanked out and the remaining braces must form exactly one balanced
+group (followed to ``MAX_DEPTH`` levels of nesting; deeper objects count as
+not one object).
 """
 
 from __future__ import annotations
