@@ -21,12 +21,15 @@ def start_per_batch(
     trigger: dict | None = None,
     output_mode: str = "append",
     name: str | None = None,
+    no_data_batches: bool = True,
 ) -> StreamingQuery:
     """Start ``stream`` with ``per_batch(batch_df, batch_id)`` as its sink.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for example
     ``{"processingTime": "10 seconds"}`` for a live job or
     ``{"availableNow": True}`` to consume what is there and stop.
+    ``no_data_batches=False`` skips the batches Spark runs without input
+    only to advance the watermark; state then expires with the next data.
     """
     writer = (
         stream.writeStream.foreachBatch(per_batch)
@@ -36,7 +39,19 @@ def start_per_batch(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if no_data_batches:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def start_changes(

@@ -112,7 +112,8 @@ def start_dedup_interval_counts(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(interval_counts(batch, ts, key, width), sink, batch_id)
 
-    return start_per_batch(unique, per_batch, checkpoint, trigger)
+    # The watermark only expires seen ids; that can wait for the next data.
+    return start_per_batch(unique, per_batch, checkpoint, trigger, no_data_batches=False)
 
 
 def start_closed_window_counts(

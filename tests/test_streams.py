@@ -189,3 +189,31 @@ def test_parquet_line_stream(spark, scratch, tables):
     run_until_done(start_batch_counts(read_lines(spark, "parquet", f"{run}/in"), f"{run}/out", f"{run}/cp"))
     schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
     assert {r["key"]: r["n"] for r in read_batches(spark, f"{run}/out", schema).collect()} == {"A": 2, "b": 1}
+
+
+def test_dedup_counts_across_a_restart(spark, scratch, tables):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+    from tally.operators.changelog import sum_per_key
+    from tally.plans import lines as line_jobs
+    from tally.sources.tables import read_table
+    from tally.streaming.lines import start_dedup_interval_counts
+    from tests.oracle import assert_matches
+
+    run = tempfile.mkdtemp(prefix="dedup-restart-", dir=scratch)
+    arrivals = read_table(spark, tables, "line_arrivals")
+    # Two landings that share some lines, as a re-delivering receiver would.
+    halves = [arrivals.filter(F.col("line_id") % 3 != 0), arrivals.filter((F.col("line_id") % 3 == 0) | (F.col("line_id") % 2 == 0))]
+    os.makedirs(f"{run}/in")
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(f"{run}/stage{i}")
+        [name] = [n for n in os.listdir(f"{run}/stage{i}") if n.endswith(".parquet")]
+        os.link(f"{run}/stage{i}/{name}", f"{run}/in/part-{i}.parquet")
+        stamp = time.time() - 100 + i
+        os.utime(f"{run}/in/part-{i}.parquet", (stamp, stamp))
+        stream = spark.readStream.schema(arrivals.schema).parquet(f"{run}/in")
+        run_until_done(start_dedup_interval_counts(stream, f"{run}/out", f"{run}/cp"))
+    schema = StructType([StructField("window_start", TimestampType()), StructField("key", StringType()), StructField("n", LongType())])
+    got = sum_per_key(read_batches(spark, f"{run}/out", schema), ["window_start", "key"], ["n"])
+    assert_matches(got, line_jobs.dedup_line_counts_batch(spark, tables).toPandas())
