@@ -15,6 +15,11 @@ Sub-packages:
 * ``streaming`` - long-running jobs: per-batch counts, stateful totals,
   message decoding, landing and database upserts.
 * ``plans`` - the named jobs, each a function of ``(spark, tables_dir)``.
+* ``config`` - the session settings the jobs are designed for at scale.
+
+Command lines: ``python -m tally <module>.<job> TABLES_DIR`` runs one job;
+``python -m tally.watch FOLDER`` runs the continuous line-count job on
+landed line files until stopped.
 """
 
 __version__ = "0.1.0"
