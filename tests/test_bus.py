@@ -33,3 +33,14 @@ def test_batch_sql_runs_the_callers_query(spark, tables):
     assert got.columns == ["batch_id", "n", "symbols"]
     decoded = bus.bus_message_decode(spark, tables)
     assert sum(r["n"] for r in got.collect()) == decoded.count()
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_per_batch_sql_sums_to_stream_sql(spark, request, which):
+    from pyspark.sql import functions as F
+
+    folder = request.getfixturevalue(which)
+    per_batch = bus.bus_batch_sql(spark, folder).groupBy("symbol").agg(
+        F.sum("events").alias("events"), F.sum("total_qty").alias("total_qty")
+    )
+    assert_matches(per_batch, bus.bus_stream_sql(spark, folder).toPandas())
