@@ -2,10 +2,9 @@
 
 Every text is cut into words. The fingerprint of a window of words is the
 smallest hash among the short word sequences inside it, so equal windows have
-equal fingerprints wherever they stand, and a text needs far fewer
-fingerprints than it has words. Documents that share a fingerprint with a
-benchmark item are then read again, and their windows are compared with the
-items' windows.
+equal fingerprints wherever they stand, and neighbouring windows mostly share
+theirs. Where a document has a fingerprint of a benchmark item, its windows
+there are compared with the items' windows.
 """
 
 from __future__ import annotations
@@ -22,13 +21,13 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def words(text: Column) -> Column:
+def words(text: Column, separators: str = SEPARATORS) -> Column:
     """The words of a text, with A-Z (and no other letter) lower-cased."""
     text = F.coalesce(text, F.lit(""))
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, UPPER, UPPER.lower())
     )
-    return F.array_remove(F.split(lowered, SEPARATORS), "")
+    return F.array_remove(F.split(lowered, separators), "")
 
 
 def _each_start(column: str, length: int) -> Column:
@@ -36,7 +35,7 @@ def _each_start(column: str, length: int) -> Column:
     return F.slice(column, 1, F.greatest(F.size("words") - (length - 1), F.lit(0)))
 
 
-def _hash_from(word: Column, i: Column, length: int, *seed: Column) -> Column:
+def hash_from(word: Column, i: Column, length: int, *seed: Column) -> Column:
     """Hash of ``length`` words from position ``i``, where ``word`` stands."""
     return F.xxhash64(*seed, word, *[F.get("words", i + j) for j in range(1, length)])
 
@@ -44,7 +43,7 @@ def _hash_from(word: Column, i: Column, length: int, *seed: Column) -> Column:
 def _with_fingerprints(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """Add ``prints_<length>``: each window's smallest hash of ``gram`` words."""
     k, grams = min(gram, length), f"grams_{length}"
-    texts = texts.withColumn(grams, F.transform(_each_start("words", k), lambda word, i: _hash_from(word, i, k)))
+    texts = texts.withColumn(grams, F.transform(_each_start("words", k), lambda word, i: hash_from(word, i, k)))
     if length == k:
         return texts.withColumnRenamed(grams, f"prints_{length}")
     lowest = F.transform(
@@ -54,6 +53,26 @@ def _with_fingerprints(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.withColumn(f"prints_{length}", lowest)
 
 
+def _runs(texts: DataFrame, length: int) -> DataFrame:
+    """Add ``runs_<length>``: fingerprints with the neighbouring windows that share them (first, and one after the last)."""
+    prints, starts = f"prints_{length}", f"starts_{length}"
+    begins = F.transform(
+        prints, lambda own, i: F.when(own.eqNullSafe(F.get(prints, i - 1)), F.lit(None)).otherwise(i)
+    )
+    return texts.withColumn(starts, F.array_compact(begins)).withColumn(
+        f"runs_{length}",
+        F.transform(
+            starts,
+            lambda start, j: F.struct(
+                F.get(prints, start).alias("print"),
+                start.alias("first"),
+                F.coalesce(F.get(starts, j + 1), F.size(prints)).alias("stop"),
+                F.lit(length).alias("length"),
+            ),
+        ),
+    )
+
+
 def _windows(length: int) -> Column:
     """Each window's place (first word and the word after it) and a 128-bit hash of its words."""
     return F.transform(
@@ -61,19 +80,24 @@ def _windows(length: int) -> Column:
         lambda word, i: F.struct(
             i.alias("start"),
             (i + length).alias("end"),
-            _hash_from(word, i, length, F.lit(length)).alias("hash_a"),
-            _hash_from(word, i, length, F.lit(-length)).alias("hash_b"),
+            hash_from(word, i, length, F.lit(length)).alias("hash_a"),
+            hash_from(word, i, length, F.lit(-length)).alias("hash_b"),
         ),
     )
 
 
-def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4) -> DataFrame:
+def contaminated_words(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4, broadcast_prints: int = 2_000_000
+) -> DataFrame:
     """Per document, how many words lie in passages that a benchmark item holds too.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. A passage is ``window`` consecutive
     words of an item; an item with fewer words is one passage. Every shared
-    passage is found. ``gram`` is the length of the hashed word sequences.
+    passage is found. ``gram`` is the length of the hashed word sequences. Up
+    to ``broadcast_prints`` fingerprints of items (16 bytes each) are sent to
+    all tasks, and documents are searched where they lie; with more, the
+    documents' passages are shuffled by fingerprint.
 
     Returns ``doc_id, n_words, n_hit`` and ``items``, the sorted ids of the
     items found. A null or empty text has no words. Rows that repeat a doc_id
@@ -91,29 +115,26 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         prints = _with_fingerprints(own, length, gram)
         item_prints.append(prints.select(F.explode(f"prints_{length}").alias("print")))
         item_windows.append(own.select("item_id", F.inline(_windows(length))).drop("start", "end"))
-    item_prints = reduce(DataFrame.union, item_prints).distinct().withColumn("shared", F.lit(True))
+    item_prints = saved(reduce(DataFrame.union, item_prints).distinct(), "benchmark-prints")
     item_windows = reduce(DataFrame.union, item_windows).distinct()
 
-    prints = docs.withColumn("words", words(F.col("text")))
+    runs = docs.withColumn("words", words(F.col("text")))
     for length in lengths:
-        prints = _with_fingerprints(prints, length, gram)
-    prints = prints.select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.explode_outer(F.array_distinct(F.concat(*[f"prints_{length}" for length in lengths]))).alias("print"),
-    )
-    # A document without a window gets a key of its own, so that such documents don't meet in one task.
-    prints = prints.withColumn("print", F.coalesce("print", F.xxhash64("doc_id")))
-    judged = saved(
-        prints.join(item_prints, "print", "left")
-        .groupBy("doc_id")
-        .agg(F.max("n_words").alias("n_words"), F.coalesce(F.max("shared"), F.lit(False)).alias("shared")),
-        "fingerprinted-documents",
-    )
-    suspects = docs.join(judged.where("shared").select("doc_id"), "doc_id").withColumn("words", words(F.col("text")))
+        runs = _runs(_with_fingerprints(runs, length, gram), length)
+    runs = runs.select("doc_id", "words", F.inline(F.concat(*[f"runs_{length}" for length in lengths])))
+    passage = F.slice("words", F.col("first") + 1, F.col("stop") - F.col("first") + F.col("length") - 1)
+    passages = ["doc_id", "first", "length", passage.alias("words")]
+    if item_prints.count() <= broadcast_prints:
+        shared = runs.join(F.broadcast(item_prints), "print").select(*passages)
+    else:
+        shared = runs.select("print", *passages).join(item_prints, "print")
+    windows = F.when(F.col("length") == lengths[0], _windows(lengths[0]))
+    for length in lengths[1:]:
+        windows = windows.when(F.col("length") == length, _windows(length))
     hits = (
-        suspects.select("doc_id", F.inline(F.concat(*[_windows(length) for length in lengths])))
+        shared.select("doc_id", "first", F.inline(windows))
         .join(item_windows, ["hash_a", "hash_b"])
+        .select("doc_id", "item_id", *[(F.col("first") + F.col(c)).alias(c) for c in ("start", "end")])
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
@@ -130,6 +151,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         lambda seen: seen["words"].cast("long"),
     )
     none = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
-    return judged.join(hits.select("doc_id", covered.alias("n_hit"), "items"), "doc_id", "left").select(
+    counted = docs.groupBy("doc_id").agg(F.max(F.size(words(F.col("text"))).cast("long")).alias("n_words"))
+    return counted.join(hits.select("doc_id", covered.alias("n_hit"), "items"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items")
     )

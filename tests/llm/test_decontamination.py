@@ -30,10 +30,10 @@ def _expected(docs, items, window=10):
     return out
 
 
-def _found(spark, docs, items, extra=""):
+def _found(spark, docs, items, **options):
     d = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS item_id", "2 AS words", "3 AS start")
     b = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 AS doc_id", "2 AS prints")
-    return {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contaminated_words(d, b).collect()}
+    return {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contaminated_words(d, b, **options).collect()}
 
 
 def test_against_every_window(spark):
@@ -47,6 +47,7 @@ def test_against_every_window(spark):
         docs.append((i, " - ".join(["x!", *own[at : at + n], "Y", *own[at : at + n]])))
     docs += [(100, None), (101, ""), (102, "?!"), (103, items[7][1].upper()), (104, " ".join(["w1"] * 5000))]
     assert _found(spark, docs, items) == _expected(docs, items)
+    assert _found(spark, docs, items, broadcast_prints=0) == _expected(docs, items)
 
 
 def test_no_rows(spark):
