@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.decontamination import contaminated_words
+from tally.llm.languages import predicted_languages, train_languages
 from tally.llm.mixing import sampled_mixture, tempered, token_shares, topic_of
+from tally.llm.neighbours import highest_products
+from tally.llm.quality import rated_documents
+from tally.llm.repeats import without_repeats
 from tally.llm.scratch import saved
 from tally.llm.sharding import shuffled_shards
+from tally.llm.similarity import similar_documents
+from tally.llm.urls import judged_urls
 from tally.sources.tables import read_table
 
 
@@ -69,3 +75,51 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its probability in the target mixture and whether it was sampled."""
     docs = mixed(read_table(spark, tables_dir, "documents"))
     return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+#: Hosts and the start of their paths, with what to do with their pages; the longest that fits decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, whether its address allows or blocks it, by ``URL_RULES`` and else by its words."""
+    return judged_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its predicted language; a quarter of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    models = train_languages(docs.where("NOT held_out"))
+    return predicted_languages(docs.select("doc_id", "text", "held_out"), models).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite)
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return highest_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of documents that share 85 % of their runs of four words."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), length=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what is left without runs of 50 bytes that an earlier document holds."""
+    cut = without_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its perplexity under a model of the documents labelled good, and whether it is accepted."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    return rated_documents(read_table(spark, tables_dir, "documents"), trusted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tally.workspace import new_run_dir
 
@@ -16,3 +17,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A saved table of a few numbers a row, marked to be sent to every task if it has ``rows`` rows or fewer."""
+    return F.broadcast(df) if df.count() <= rows else df
