@@ -2,10 +2,13 @@
 
 Two sets can only be that similar if, in any fixed order of all elements,
 their first few elements (a sixth or so of the set) have one in common. That
-holds for several orders at once. Two arbitrary orders, the hash values up and
-down, first drop the documents that share nothing with any other. For the rest
-the elements are ordered by how many documents hold them, so that phrases that
-many documents share come last and bring no pairs together.
+holds for several orders at once. Elements are ordered by how many documents
+hold them, so that phrases that many documents share come last and bring no
+pairs together, and by their hash values, up and down. Only pairs that meet in
+all three orders are compared.
+
+Most documents are like no other, which a part of all elements tells early: of
+the elements with small hashes too, most must be shared.
 
 Large groups of near copies aren't compared pair by pair: each document is
 first compared with the most typical one that it meets, and only documents
@@ -42,11 +45,13 @@ def _similar(common: Column, one: Column, other: Column, percent: int) -> Column
     return 100 * common >= percent * (one + other - common)
 
 
-def _sharing(sets: DataFrame, column: str) -> DataFrame:
-    """The rows of ``sets`` with an element in ``column`` that another row has there too."""
-    elements = sets.select("doc_id", F.explode(column).alias("element"))
+def _could_be_similar(sets: DataFrame) -> DataFrame:
+    """The doc_ids in ``sets`` whose ``part`` holds at most ``spare`` elements of their own."""
+    elements = sets.select("doc_id", F.explode("part").alias("element"))
     shared = elements.groupBy("element").count().where("count > 1").select("element")
-    return sets.join(elements.join(shared, "element", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
+    found = elements.join(shared, "element", "left_semi").groupBy("doc_id").count()
+    needed = F.size("part") - F.col("spare")
+    return sets.join(found, "doc_id", "left").where((needed <= 0) | (F.col("count") >= needed)).select("doc_id").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -68,27 +73,29 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     and no links. Rows without doc_id are left out; other columns are ignored.
     """
     n = F.size("shingles")
-    first = n - F.ceil(n * percent / 100).cast("int") + 1
-    sets = _sets(docs.where("doc_id IS NOT NULL"), length).select("doc_id", "shingles", n.alias("n"), first.alias("first"))
-    ends = {"lowest": F.slice("shingles", 1, F.col("first")), "highest": F.slice("shingles", -F.least("first", "n"), F.col("first"))}
-    ends = {name: F.when(F.col("n") > 0, part) for name, part in ends.items()}
+    spare = n - F.ceil(n * percent / 100).cast("int")
+    sets = _sets(docs.where("doc_id IS NOT NULL"), length).select("doc_id", "shingles", n.alias("n"), spare.alias("spare"))
+    # One and a half times as large a part of all elements as a set may have for itself.
+    limit = int(-(2**63) + 1.5 * (1 - percent / 100) * 2**64) if percent > 34 else 2**63 - 1
+    part = F.filter("shingles", lambda x: x < limit)
     digest = [F.xxhash64("shingles").alias("hash_a"), F.xxhash64(F.lit(1), "shingles").alias("hash_b")]
-    all_sets = saved(sets.select("doc_id", "n", *digest, *[part.alias(name) for name, part in ends.items()]), "shingles")
+    all_sets = saved(sets.select("doc_id", "n", "spare", *digest, part.alias("part")), "shingles")
 
     # Equal sets are one class; its first document stands for all.
     filled = all_sets.where("n > 0")
     classes = saved(filled.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("stands")), "classes")
-    distinct = filled.join(classes.select(F.col("stands").alias("doc_id")), "doc_id", "left_semi").drop("hash_a", "hash_b")
-    met = saved(_sharing(_sharing(distinct, "lowest"), "highest").select("doc_id").distinct(), "met")
+    distinct = filled.join(classes.select(F.col("stands").alias("doc_id")), "doc_id", "left_semi")
+    candidates = saved(_could_be_similar(distinct), "candidates")
 
-    rest = docs.join(sent_if_small(met), "doc_id", "left_semi")
-    rest = _sets(rest, length).select("doc_id", "shingles", n.alias("n"), first.alias("first"))
-    rest = saved(rest.dropDuplicates(["doc_id"]).select("*", *[part.alias(name) for name, part in ends.items()]), "met-sets")
+    rest = _sets(docs.join(sent_if_small(candidates), "doc_id", "left_semi"), length)
+    rest = rest.select("doc_id", "shingles", n.alias("n"), (spare + 1).alias("first"))
+    ends = {"lowest": F.slice("shingles", 1, F.col("first")), "highest": F.slice("shingles", -F.col("first"), F.col("first"))}
+    rest = saved(rest, "candidates-shingles").withColumns(ends)
     elements = rest.select("doc_id", "n", "first", F.explode("shingles").alias("element"))
     held = elements.groupBy("element").agg(F.count("*").alias("held")).where("held > 1")
     # Elements that only one document holds come first in its order; what is left of the first few is shared.
     shared = elements.join(held, "element").groupBy("doc_id", "n", "first").agg(
-        F.sort_array(F.collect_list(F.struct("held", "element"))).alias("order")
+        F.sort_array(F.collect_set(F.struct("held", "element"))).alias("order")
     )
     common = F.size("order")
     left = F.col("first") - (F.col("n") - common)
