@@ -4,10 +4,9 @@
 scalars, but it stops after the first value and so accepts text such as
 ``{"a":1}{"b":2}``. :func:`is_one_object` adds the missing check - that
 nothing but white space follows the first object - in the JVM: when the
-only closing brace ends the text it holds at once; otherwise JSON strings
-are blanked out and the remaining braces must form exactly one balanced
-group (followed to ``MAX_DEPTH`` levels of nesting; deeper objects count as
-not one object).
+only closing brace ends the text it holds at once; otherwise the text must
+also parse as the only element of an array and as the only field of an
+object, which no text with anything after its first value does.
 """
 
 from __future__ import annotations
@@ -16,15 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A JSON string literal, escapes included.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
-
 # JSON insignificant white space: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
 
-# Deepest object nesting the single-object check follows.
-MAX_DEPTH = 12
-
 CORRUPT = "_corrupt_record"
 
 # Parser options: plain JSON only (no single quotes, NaN or comments).
@@ -38,16 +31,6 @@ _STRICT = {
 }
 
 
-def _one_object_pattern(depth: int) -> str:
-    pattern = r"\{[^{}]*+\}"
-    for _ in range(depth - 1):
-        pattern = r"\{(?:[^{}]++|" + pattern + r")*+\}"
-    return "^" + pattern + "$"
-
-
-_ONE_OBJECT = _one_object_pattern(MAX_DEPTH)
-
-
 def _with_corrupt(schema: StructType) -> StructType:
     if CORRUPT in schema.fieldNames():
         return schema
@@ -68,15 +51,17 @@ def is_one_object(text: Column, record: Column) -> Column:
     JSON object; ``record`` is ``text`` parsed by :func:`parse_json_object`.
 
     When the parser accepted an object and the only closing brace is the
-    last character, the object ends there and nothing follows it, so the
-    regular expressions run only for text with inner braces.
+    last character, the object ends there and nothing follows it, so only
+    text with inner braces is parsed again. Objects may be nested to any depth.
     """
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     parsed = record.isNotNull() & record.getField(CORRUPT).isNull()
     single_brace = F.locate("}", trimmed) == F.length(trimmed)
-    structure = F.regexp_replace(trimmed, _JSON_STRING, F.lit('""'))
-    balanced = F.coalesce(structure.rlike(_ONE_OBJECT), F.lit(False))
-    return F.when(~parsed, F.lit(False)).when(single_brace, F.lit(True)).otherwise(balanced)
+    # Read as text, nested values are only checked for their form.
+    element = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"r":'), trimmed, F.lit("}")), "r string", _STRICT)
+    alone = F.coalesce((F.size(element) == 1) & field.getField("r").isNotNull(), F.lit(False))
+    return F.when(~parsed, F.lit(False)).when(single_brace, F.lit(True)).otherwise(alone)
 
 
 def _variant_type(v: Column) -> Column:
@@ -108,19 +93,22 @@ def signed_int_text(text: Column) -> Column:
     the job never fails on bad text.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("int"))
 
 
-# ISO-8601 date-time with a zone (Z or an offset), optional fraction.
-_ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with a zone (Z or an offset with or without minutes), optional seconds and fraction.
+_ISO_ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2})(?::?(\d{2}))?\z"
 # Date-time without zone or fraction, read as UTC.
-_PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def timestamp_text(text: Column) -> Column:
     """TIMESTAMP from ISO-8601 text with a zone, or zone-less
     ``YYYY-MM-DD HH:MM:SS`` taken as UTC; null for any other text."""
+    date, seconds, zone, minutes = [F.regexp_extract(text, _ISO_ZONED, i) for i in range(1, 5)]
+    seconds = F.when(seconds == "", ":00").otherwise(seconds)
+    offset = F.when(zone == "Z", zone).otherwise(F.concat(zone, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes)))
     return (
-        F.when(text.rlike(_ISO_ZONED), text.try_cast("timestamp"))
+        F.when(text.rlike(_ISO_ZONED), F.concat(date, seconds, offset).try_cast("timestamp"))
         .when(text.rlike(_PLAIN_UTC), F.concat(text, F.lit("Z")).try_cast("timestamp"))
     )

@@ -389,9 +389,6 @@ SELECT DISTINCT topic, partition, "offset", key, value, timestamp, timestamp_typ
 FROM bus_messages
 """
 
-# Buckets of the account lookup; size them so one bucket fits a task.
-CITY_BUCKETS = 8
-
 _CITY_COUNTS = StructType(
     [
         StructField("city", StringType()),
@@ -407,7 +404,8 @@ def bus_events_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "bus-events-by-city")
     lookup = f"{run_database(spark, run)}.account_cities"
     cities = read_table(spark, tables_dir, "accounts").select("account_id", "city")
-    save_bucketed(cities, lookup, "account_id", CITY_BUCKETS)
+    # As many buckets as the cluster's joins have tasks.
+    save_bucketed(cities, lookup, "account_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
     query = start_city_counts(_events_stream(spark, tables_dir), spark.table(lookup), f"{run}/counts", f"{run}/checkpoint")
     run_until_done(query)
     return sum_per_key(read_batches(spark, f"{run}/counts", _CITY_COUNTS), ["city"], ["events", "total_qty"])

@@ -1,6 +1,6 @@
 """Streams of text lines: one string column ``value`` per line.
 
-* ``text`` - files landing in a folder; LF, CR and CRLF end a line. Spark
+* ``text`` - files landing in a folder or its sub-folders; LF, CR and CRLF end a line. Spark
   records the files it read in the checkpoint, so a restart reads only new
   files and nothing is lost.
 * ``socket`` - a TCP line server (``host``, ``port``); Spark reads it on
@@ -29,6 +29,8 @@ def read_lines(
         raise ValueError(f"a {fmt} line stream needs a path")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if fmt == "text":
+        reader = reader.option("recursiveFileLookup", True)
     if fmt == "parquet":
         reader = reader.schema(spark.read.parquet(path).schema)
     return reader.load(path)

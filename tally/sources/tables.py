@@ -17,6 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, on whatever storage it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return storage.getFileStatus(place).isFile()
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -38,6 +45,6 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path.removeprefix("file:")):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

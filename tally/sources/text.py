@@ -19,12 +19,12 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_text_folder(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lines of the files that appear in ``folder``, as a stream.
+    """Lines of the files that appear in ``folder`` or its sub-folders, as a stream.
 
     Spark remembers the files it has read in the checkpoint, so after a
     restart only new files are read.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")

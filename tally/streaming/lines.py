@@ -98,16 +98,20 @@ def start_dedup_interval_counts(
     ts: str = "arrived_at",
     key: str = "value",
     width: str = "10 seconds",
-    dedup_delay: str = "1 hour",
+    dedup_delay: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-interval line counts with re-delivered copies counted once.
 
-    Copies share ``record_id`` and arrival time, so the state store keeps
-    each (id, time) seen until the watermark passes ``dedup_delay`` beyond
-    it; the seen ids survive a restart through the checkpoint.
+    The state store keeps every ``record_id`` seen, also across restarts, so
+    lines may arrive in any order. An endless stream can pass ``dedup_delay``:
+    then an id is forgotten once arrival times have moved on by that much,
+    and lines that are older still are dropped.
     """
-    unique = lines.withWatermark(ts, dedup_delay).dropDuplicates([record_id, ts])
+    if dedup_delay:
+        unique = lines.withWatermark(ts, dedup_delay).dropDuplicates([record_id, ts])
+    else:
+        unique = lines.dropDuplicates([record_id])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(interval_counts(batch, ts, key, width), sink, batch_id)

@@ -25,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
+    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:

@@ -35,7 +35,7 @@ def test_catalog_read_prunes_partitions(spark, tables):
 def test_database_read_pushes_filters(spark, tables):
     plan = _plan(accounts.accounts_jdbc_filtered_read(spark, tables))
     assert "PushedFilters" in plan
-    assert "EqualTo(city,Ostrel)" in plan and "GreaterThanOrEqual(age,30)" in plan
+    assert "GreaterThanOrEqual(city,Ostrel)" in plan and "GreaterThanOrEqual(age,30)" in plan and "LessThanOrEqual(city,Ostrel)" in plan and "GreaterThanOrEqual(age,30)" in plan
 
 
 def test_bucketed_lookup_is_not_shuffled(spark, tables):
