@@ -136,14 +136,28 @@ def dedup_interval_counts(
     )
 
 
-def running_counts(counts: DataFrame, key: str = "key", order: str = "window_start") -> DataFrame:
+def day_totals(counts: DataFrame, key: str = "key", order: str = "window_start") -> DataFrame:
+    """``key, day, n``: the interval counts of each key summed per day."""
+    return counts.groupBy(key, F.date_trunc("day", order).alias("day")).agg(F.sum("n").alias("n"))
+
+
+def running_counts(
+    counts: DataFrame, key: str = "key", order: str = "window_start", days: DataFrame | None = None
+) -> DataFrame:
     """Adds ``total``: the key's count in this and all earlier intervals.
 
-    The window is partitioned by key over already-aggregated interval counts,
-    so a key's partition holds at most one row per interval, not its raw rows.
+    Totals run within each day and start from the sum of the days before, so
+    no task holds every interval of a busy key. ``days`` takes the
+    :func:`day_totals` of ``counts`` where they are stored already.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("total", F.sum("n").over(w))
+    days = day_totals(counts, key, order) if days is None else days
+    past = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(F.col(key).alias("day_key"), "day", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("before"))
+    in_day = Window.partitionBy(key, "day").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.withColumn("day", F.date_trunc("day", order)).withColumn("so_far", F.sum("n").over(in_day))
+    same_day = (F.col("r.day") == F.col("b.day")) & F.col(f"r.{key}").eqNullSafe(F.col("b.day_key"))
+    joined = running.alias("r").join(before.alias("b"), same_day)
+    return joined.select(*[f"r.{c}" for c in counts.columns], (F.col("before") + F.col("so_far")).alias("total"))
 
 
 def word_counts(df: DataFrame, text: str | Column, alias: str = "word") -> DataFrame:

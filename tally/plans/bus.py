@@ -34,13 +34,14 @@ from tally.sources.bus import (
     unique_messages,
 )
 from tally.sources.catalog import save_bucketed
-from tally.sources.jdbc import read_jdbc, run_statement
+from tally.sources.jdbc import read_jdbc, run_statement, table_exists
 from tally.sources.tables import read_table, stream_table
 from tally.streaming.batches import read_batches, run_until_done, start_changes
 from tally.streaming.bus import (
     first_occurrences,
     interval_symbol_counts,
     jdbc_upsert,
+    probe_of,
     start_batch_sql,
     start_city_counts,
     start_jdbc_counts,
@@ -419,20 +420,25 @@ GROUP BY a.city
 
 COUNTS_TABLE = "symbol_minute_counts"
 
+_SYMBOL_TYPE = "VARCHAR(32672)"
+
 _COUNTS_DDL = (
-    f'CREATE TABLE {COUNTS_TABLE} ("window_start" TIMESTAMP NOT NULL, "symbol" VARCHAR(4000), '
+    f'CREATE TABLE {COUNTS_TABLE} ("row_key" VARCHAR(64) NOT NULL PRIMARY KEY, '
+    f'"window_start" TIMESTAMP NOT NULL, "symbol" {_SYMBOL_TYPE}, '
     '"events" BIGINT, "total_qty" BIGINT)'
 )
 
 
-def bus_counts_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bus_counts_to_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
     """Keep per-minute symbol counts from the message stream up to date in
     database table ``symbol_minute_counts`` (upsert by window and symbol),
-    and return the table read back."""
+    and return the table read back. ``url`` names the database; by default it
+    is a new embedded one, which serves local mode only."""
     run = new_run_dir(spark, "bus-counts-jdbc")
-    url = f"jdbc:derby:{local_path(run)}/db;create=true"
-    run_statement(spark, url, _COUNTS_DDL, "SELECT 1 AS one FROM SYSIBM.SYSDUMMY1")
-    upsert = jdbc_upsert(url, COUNTS_TABLE, ["window_start", "symbol"], ["events", "total_qty"], {"symbol": "VARCHAR(4000)"})
+    url = url or f"jdbc:derby:{local_path(run)}/db;create=true"
+    if not table_exists(spark, url, COUNTS_TABLE):
+        run_statement(spark, url, _COUNTS_DDL, probe_of(url))
+    upsert = jdbc_upsert(url, COUNTS_TABLE, ["window_start", "symbol"], ["events", "total_qty"], {"symbol": _SYMBOL_TYPE})
     totals = interval_symbol_counts(_events_stream(spark, tables_dir))
     run_until_done(start_jdbc_counts(totals, upsert, f"{run}/checkpoint"))
     return read_jdbc(spark, url, COUNTS_TABLE).select("window_start", "symbol", "events", "total_qty")

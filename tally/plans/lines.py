@@ -19,7 +19,7 @@ from tally.operators.counts import (
     interval_counts,
     interval_totals,
     running_counts,
-    sliding_counts,
+    sliding_from_counts,
     word_counts,
 )
 from tally.operators.ranking import preview, top_k, top_k_per_group
@@ -27,7 +27,7 @@ from tally.operators.sketches import approx_distinct_per_group, frequent_items,
 from tally.sources.tables import read_table, stream_table
 from tally.streaming.batches import read_batches, run_until_done
 from tally.streaming.lines import (
-    merge_running_counts,
+    read_running_counts,
     start_batch_counts,
     start_closed_window_counts,
     start_dedup_interval_counts,
@@ -45,14 +45,6 @@ _COUNTS_SCHEMA = StructType(
         StructField("n", LongType()),
     ]
 )
-_RUNNING_SCHEMA = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("key", StringType()),
-        StructField("n", LongType()),
-        StructField("total", LongType()),
-    ]
-)
 _FILE_COUNTS_SCHEMA = StructType(
     [
         StructField("landed_file", StringType()),
@@ -236,20 +228,25 @@ def approx_top_lines(
     return frequent_items(_lines(spark, tables_dir), "value", support=support, error=error)
 
 
+def _running_counts(spark: SparkSession, tables_dir: str, ts: str, job: str) -> DataFrame:
+    run = new_run_dir(spark, job)
+    lines = stream_table(spark, tables_dir, TABLE)
+    run_until_done(start_running_counts(lines, f"{run}/counts", f"{run}/totals", f"{run}/checkpoint", ts=ts))
+    return read_running_counts(spark, f"{run}/counts", f"{run}/totals")
+
+
 def running_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second arrival interval and key present: its count there and
     its running total since the first interval. The arrivals are read as a
-    stream; per-key totals carry from batch to batch and across restarts."""
-    run = new_run_dir(spark, "running-line-counts")
-    query = start_running_counts(
-        stream_table(spark, tables_dir, TABLE),
-        sink=f"{run}/counts",
-        totals_dir=f"{run}/totals",
-        checkpoint=f"{run}/checkpoint",
-    )
-    run_until_done(query)
-    parts = read_batches(spark, f"{run}/counts", _RUNNING_SCHEMA)
-    return merge_running_counts(parts).select("window_start", "key", "n", "total")
+    stream; totals carry from batch to batch and across restarts."""
+    return _running_counts(spark, tables_dir, "arrived_at", "running-line-counts")
+
+
+def running_line_counts_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals as in :func:`running_line_counts` by the sender's clock.
+    However late a line arrives, it counts in the interval it was sent in and
+    corrects every later total; lines without a sending time are left out."""
+    return _running_counts(spark, tables_dir, "sent_at", "running-line-counts-late")
 
 
 def running_line_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,10 +262,18 @@ FROM (SELECT time_bucket(INTERVAL '10 seconds', arrived_at) AS window_start, val
       FROM line_arrivals GROUP BY 1, 2)
 """
 
+RUNNING_LINE_COUNTS_LATE_SQL = """
+SELECT window_start, key, n,
+       CAST(sum(n) OVER (PARTITION BY key ORDER BY window_start) AS BIGINT) AS total
+FROM (SELECT time_bucket(INTERVAL '10 seconds', sent_at) AS window_start, value AS key, count(*) AS n
+      FROM line_arrivals WHERE sent_at IS NOT NULL GROUP BY 1, 2)
+"""
+
 
 def sliding_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's count over 30-second arrival windows advancing by 10 seconds."""
-    return sliding_counts(_lines(spark, tables_dir), "arrived_at", "value", "30 seconds", "10 seconds")
+    counts = interval_counts(_lines(spark, tables_dir), "arrived_at", "value", "10 seconds")
+    return sliding_from_counts(counts, "30 seconds", "10 seconds")
 
 
 SLIDING_LINE_COUNTS_SQL = """

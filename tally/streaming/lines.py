@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tally.operators.counts import count_by_key, interval_counts
+from tally.operators.changelog import sum_per_key
+from tally.operators.counts import count_by_key, day_totals, interval_counts, running_counts
 from tally.operators.ranking import preview
-from tally.streaming.batches import start_per_batch, write_batch
+from tally.streaming.batches import read_batches, start_per_batch, write_batch
 
 PreviewHandler = Callable[[DataFrame, int], None]
 
@@ -189,73 +191,32 @@ def start_running_counts(
     ts: str = "arrived_at",
     key: str = "value",
     width: str = "10 seconds",
-    full_every: int = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-interval counts with each key's running total since the start.
-
-    Each micro-batch counts its lines per interval and key and adds the
-    key's total so far. Totals live in written tables, so lineage never
-    grows: every batch writes the new totals of the keys it touched (a
-    delta), and every ``full_every`` batches also a full snapshot. A batch
-    finds the totals so far in the last snapshot and the deltas after it,
-    at batch ids it computes, so a replayed batch reads the same inputs and
-    replaces its own outputs, and a restart continues where it stopped.
-    Intervals must arrive in time order; an interval split over two
-    batches is merged on read (counts summed, the later total kept).
+    """Keep what :func:`read_running_counts` needs for each key's running total.
+
+    Each micro-batch writes its counts per interval and key to ``sink`` and per
+    day and key to ``totals_dir``. Both only ever add up, so lines may land in
+    any order: a late one raises its interval and all totals after it. A
+    replayed batch replaces its own files, and a restart adds to what is there.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = interval_counts(batch, ts, key, width)
-        prior = _totals_so_far(spark, totals_dir, batch_id, full_every)
-        in_batch = Window.partitionBy("key").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-        rows = counts.join(prior, "key", "left").select(
-            "window_start",
-            "key",
-            "n",
-            (F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(in_batch)).alias("total"),
-        )
-        write_batch(rows, sink, batch_id)
-        written = spark.read.parquet(f"{sink}/batch_id={batch_id}")
-        delta = written.groupBy("key").agg(F.max("total").alias("prior"))
-        write_batch(delta, f"{totals_dir}/delta", batch_id)
-        if batch_id % full_every == full_every - 1:
-            latest = _latest_totals(prior.withColumn("v", F.lit(0)), delta.withColumn("v", F.lit(1)))
-            write_batch(latest, f"{totals_dir}/full", batch_id)
+        write_batch(interval_counts(batch, ts, key, width), sink, batch_id)
+        written = batch.sparkSession.read.parquet(f"{sink}/batch_id={batch_id}")
+        write_batch(day_totals(written), totals_dir, batch_id)
 
     return start_per_batch(lines, per_batch, checkpoint, trigger)
 
 
-_TOTALS = "key STRING, prior BIGINT"
-
-
-def _totals_so_far(spark: SparkSession, totals_dir: str, batch_id: int, full_every: int) -> DataFrame:
-    """Per-key totals after batch ``batch_id - 1``: the last full snapshot
-    before it plus the deltas written since."""
-    last_full = (batch_id // full_every) * full_every - 1
-    parts = []
-    if last_full >= 0:
-        parts.append(spark.read.schema(_TOTALS).parquet(f"{totals_dir}/full/batch_id={last_full}").withColumn("v", F.lit(last_full)))
-    for b in range(max(last_full + 1, 0), batch_id):
-        parts.append(spark.read.schema(_TOTALS).parquet(f"{totals_dir}/delta/batch_id={b}").withColumn("v", F.lit(b)))
-    if not parts:
-        return spark.createDataFrame([], _TOTALS)
-    return _latest_totals(*parts)
-
-
-def _latest_totals(*parts: DataFrame) -> DataFrame:
-    """The total with the highest version ``v`` per key."""
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("key").agg(F.max_by("prior", "v").alias("prior"))
-
-
-def merge_running_counts(parts: DataFrame) -> DataFrame:
-    """Merge per-batch running-count rows: an interval split over batches
-    sums its counts and keeps the later (larger) total."""
-    return parts.groupBy("window_start", "key").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
+def read_running_counts(spark: SparkSession, sink: str, totals_dir: str) -> DataFrame:
+    """``window_start, key, n, total`` as they stand after all micro-batches of
+    :func:`start_running_counts` so far."""
+    counts = read_batches(spark, sink, StructType.fromDDL("window_start TIMESTAMP, key STRING, n BIGINT"))
+    days = read_batches(spark, totals_dir, StructType.fromDDL("key STRING, day TIMESTAMP, n BIGINT"))
+    return running_counts(
+        sum_per_key(counts, ["window_start", "key"], ["n"]), days=sum_per_key(days, ["key", "day"], ["n"])
+    )
 
 
 def start_live_line_counts(

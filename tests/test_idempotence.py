@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tally.sources.catalog import load_table, overwrite_partitions, save_table
+from tally.sources.catalog import EMPTY, load_table, overwrite_partitions, save_table
 from tally.sources.jdbc import read_jdbc, run_statement, write_jdbc
 from tally.streaming.bus import jdbc_upsert
 from tally.workspace import new_run_dir, run_database
@@ -49,19 +49,37 @@ def test_jdbc_write_refuses_existing_table(spark):
     assert _rows(table.filter(F.col("name") == "x")) == [(1, "x")]
 
 
+def test_text_that_does_not_fit_is_an_error(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='db-', dir='/tmp')}/db;create=true"
+    write_jdbc(spark.createDataFrame([("x" * 10,)], "name string"), url, "fits", column_types={"name": "VARCHAR(10)"})
+    assert _rows(read_jdbc(spark, url, "fits")) == [("x" * 10,)]
+    with pytest.raises(Exception, match="does not fit"):
+        write_jdbc(spark.createDataFrame([("x" * 11,)], "name string"), url, "cut", column_types={"name": "VARCHAR(10)"})
+
+
+def test_empty_texts_in_partition_columns(spark, scratch):
+    db = run_database(spark, tempfile.mkdtemp(prefix="empty-text-", dir=scratch))
+    rows = [(1, ""), (2, None), (3, "x"), (4, EMPTY), (5, EMPTY * 2), (6, " "), (7, "\n")]
+    save_table(spark.createDataFrame(rows, "id long, city string"), f"{db}.people", partition_by=["city"])
+    assert _rows(load_table(spark, f"{db}.people", ["id", "city"])) == sorted(rows, key=repr)
+    assert _rows(load_table(spark, f"{db}.people", ["id"], partition={"city": ""})) == [(1,)]
+    overwrite_partitions(spark.createDataFrame([(8, "")], "id long, city string"), f"{db}.people")
+    assert _rows(load_table(spark, f"{db}.people", ["id", "city"])) == sorted([(8, ""), *rows[1:]], key=repr)
+
+
 def test_replayed_upsert_batch_does_not_double(spark):
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='db-', dir='/tmp')}/db;create=true"
     probe = "SELECT 1 AS one FROM SYSIBM.SYSDUMMY1"
-    run_statement(spark, url, 'CREATE TABLE counts ("w" TIMESTAMP NOT NULL, "s" VARCHAR(100), "n" BIGINT)', probe)
+    run_statement(spark, url, 'CREATE TABLE counts ("row_key" VARCHAR(64) NOT NULL PRIMARY KEY, "w" TIMESTAMP NOT NULL, "s" VARCHAR(100), "n" BIGINT)', probe)
     upsert = jdbc_upsert(url, "counts", ["w", "s"], ["n"], {"s": "VARCHAR(100)"})
     w = dt.datetime(2024, 1, 1)
     batch0 = spark.createDataFrame([(w, "A", 2), (w, None, 1)], "w timestamp, s string, n long")
-    batch1 = spark.createDataFrame([(w, "A", 5), (w, "B", 1)], "w timestamp, s string, n long")
+    batch1 = spark.createDataFrame([(w, "A", 5), (w, "B", 1), (w, "A ", 7)], "w timestamp, s string, n long")
     upsert(batch0, 0)
     upsert(batch1, 1)
     upsert(batch1, 1)
-    assert sorted(_rows(read_jdbc(spark, url, "counts")), key=str) == sorted(
-        [(w, "A", 5), (w, None, 1), (w, "B", 1)], key=str
+    assert sorted(_rows(read_jdbc(spark, url, "counts").drop("row_key")), key=str) == sorted(
+        [(w, "A", 5), (w, None, 1), (w, "B", 1), (w, "A ", 7)], key=str
     )
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("hourly_preview", lines.HOURLY_PREVIEW_SQL),
     ("line_word_counts", lines.LINE_WORD_COUNTS_SQL),
     ("running_line_counts", lines.RUNNING_LINE_COUNTS_SQL),
+    ("running_line_counts_late", lines.RUNNING_LINE_COUNTS_LATE_SQL),
     ("running_line_counts_batch", lines.RUNNING_LINE_COUNTS_SQL),
     ("sliding_line_counts", lines.SLIDING_LINE_COUNTS_SQL),
     ("network_batch_counts", lines.NETWORK_BATCH_COUNTS_SQL),

@@ -102,10 +102,9 @@ def test_closed_windows_drop_late_rows(spark, scratch):
     assert got == {(start, "A"): 1, (start + dt.timedelta(minutes=1), "B"): 1}
 
 
-@pytest.mark.parametrize("full_every", [1, 2, 10])
-def test_running_totals_carry_across_batches_and_restarts(spark, scratch, full_every):
-    from tally.streaming.lines import merge_running_counts, start_running_counts
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0]])
+def test_running_totals_carry_across_batches_and_restarts(spark, scratch, order):
+    from tally.streaming.lines import read_running_counts, start_running_counts
 
     run = tempfile.mkdtemp(prefix="running-", dir=scratch)
     folder = os.path.join(run, "in")
@@ -116,25 +115,22 @@ def test_running_totals_carry_across_batches_and_restarts(spark, scratch, full_e
 
     def land(i: int) -> None:
         path = os.path.join(folder, f"b{i}.parquet")
-        rows = batches[i]
+        rows = batches[order[i]]
         frame = pd.DataFrame({"ts": [pd.Timestamp(base + dt.timedelta(seconds=s)) for s, _ in rows], "key": [k for _, k in rows]})
         frame.to_parquet(path, coerce_timestamps="us")
         os.utime(path, (now + i, now + i))
 
     def run_once() -> None:
         stream = spark.readStream.schema("ts timestamp, key string").option("maxFilesPerTrigger", 1).parquet(folder)
-        run_until_done(start_running_counts(stream, f"{run}/out", f"{run}/totals", f"{run}/cp", ts="ts", key="key",
-                                            full_every=full_every))
+        run_until_done(start_running_counts(stream, f"{run}/out", f"{run}/totals", f"{run}/cp", ts="ts", key="key"))
 
     land(0)
     land(1)
     run_once()
     land(2)
     run_once()
-    schema = StructType([StructField("window_start", TimestampType()), StructField("key", StringType()),
-                         StructField("n", LongType()), StructField("total", LongType())])
     got = {(r["window_start"].second, r["key"]): (r["n"], r["total"])
-           for r in merge_running_counts(read_batches(spark, f"{run}/out", schema)).collect()}
+           for r in read_running_counts(spark, f"{run}/out", f"{run}/totals").collect()}
     assert got == {(0, "A"): (2, 2), (10, "B"): (1, 1), (10, "A"): (1, 3), (20, "A"): (2, 5), (40, "B"): (1, 2)}
 
 
