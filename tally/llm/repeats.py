@@ -119,15 +119,19 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
     )
     around = holders.groupBy("print").agg(F.count("*").alias("strings")).where("strings > 1")
     looked_into = holders.join(around, "print")
-    places = looked_into.groupBy("doc_id").agg(F.collect_list(F.struct("print", "whole", "first", "stop", "strings")).alias("places"))
+    fields = ["print", "whole", "strings", "first", "stop"]
+    places = looked_into.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("places"))
+    places = places.select("doc_id", *[F.col(f"places.{field}").alias(field) for field in fields])
 
     def cut(batches):
         for rows in batches:
-            for doc_id, text, own in zip(rows["doc_id"], rows["text"], rows["places"], strict=True):
-                raw = text.encode()
-                out = pd.DataFrame.from_records([p if isinstance(p, dict) else p.asDict() for p in own])
-                out["string"] = [raw[a : b + length - 1] for a, b in zip(out["first"], out["stop"], strict=True)]
-                yield out.assign(doc_id=doc_id, wanted=out["stop"] - out["first"]).drop(columns=["first", "stop"])
+            for at in range(0, len(rows), 100):
+                some = rows.iloc[at : at + 100]
+                out = pd.DataFrame({field: np.concatenate(some[field].to_list()) for field in fields})
+                texts = zip(map(str.encode, some["text"]), some["first"], some["stop"], strict=True)
+                out["string"] = [raw[a : b + length - 1] for raw, first, stop in texts for a, b in zip(first, stop, strict=True)]
+                out["doc_id"] = np.repeat(some["doc_id"].to_numpy(), some["first"].map(len))
+                yield out.assign(wanted=out["stop"] - out["first"]).drop(columns=["first", "stop"])
 
     kinds = "print long, whole long, strings long, string binary, doc_id long, wanted int"
     strings = saved(docs.dropDuplicates(["doc_id"]).join(places, "doc_id").mapInPandas(cut, kinds), "strings")
