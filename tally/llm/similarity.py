@@ -100,7 +100,10 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     common = F.size("order")
     left = F.col("first") - (F.col("n") - common)
     meetings = saved(
-        shared.where(left > 0).select("doc_id", "n", common.alias("common"), F.explode(F.slice("order.element", 1, left)).alias("element")),
+        shared.where(left > 0)
+        .select("doc_id", "n", common.alias("common"), F.posexplode(F.slice("order.element", 1, left)).alias("place", "element"))
+        .withColumn("ahead", F.col("common") - F.col("place"))
+        .drop("place"),
         "meetings",
     )
 
@@ -109,21 +112,22 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     links = saved(_verified(pairs, rest, percent), "links-to-typical")
     joined = connected(links)
 
-    # Only documents of different components that could still be similar, by their sizes and shared elements, meet again.
+    # Only documents of different components that could still be similar meet again. Where two similar ones meet first,
+    # all that they share lies ahead in both orders, so what is ahead must be enough for their sizes.
     apart = meetings.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     bounds = apart.groupBy("element").agg(
-        F.min("component").alias("c_min"), F.max("component").alias("c_max"), F.min("n").alias("n_min"), F.max("common").alias("common_max")
+        F.min("component").alias("c_min"), F.max("component").alias("c_max"), F.min("n").alias("n_min"), F.max("ahead").alias("ahead_max")
     )
-    possible = F.least("common", "common_max")
+    possible = F.least("ahead", "ahead_max")
     apart = apart.join(bounds.where("c_min <> c_max"), "element").where(
         _similar(possible, F.col("n"), F.greatest("n_min", possible), percent)
     )
-    sides = [apart.select("element", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component", "n", "common")]) for s in "ab"]
+    sides = [apart.select("element", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component", "n", "ahead")]) for s in "ab"]
     pairs = (
         sides[0]
         .join(sides[1], "element")
         .where("doc_id_a < doc_id_b AND component_a <> component_b")
-        .where(_similar(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b"), percent))
+        .where(_similar(F.least("ahead_a", "ahead_b"), F.col("n_a"), F.col("n_b"), percent))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
