@@ -82,6 +82,8 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
         docs.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("hash_a"), F.xxhash64(F.lit(1), "text").alias("hash_b")),
         "text-hashes",
     )
+    # Whole texts are only sorted out by doc_id if one repeats.
+    once = docs if sizes.groupBy("doc_id").count().where("count > 1").isEmpty() else docs.dropDuplicates(["doc_id"])
     # The first of equal texts stands for all of them; the others go as a whole.
     stands = sizes.groupBy("hash_a", "hash_b", "size").agg(F.min("doc_id").alias("stands"))
     copies = saved(
@@ -134,7 +136,7 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
                 yield out.assign(wanted=out["stop"] - out["first"]).drop(columns=["first", "stop"])
 
     kinds = "print long, whole long, strings long, string binary, doc_id long, wanted int"
-    strings = saved(docs.dropDuplicates(["doc_id"]).join(places, "doc_id").mapInPandas(cut, kinds), "strings")
+    strings = saved(once.join(places, "doc_id").mapInPandas(cut, kinds), "strings")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         seen = _windows_seen_before(rows["string"].tolist(), rows["doc_id"].to_numpy(), rows["wanted"].tolist(), length)
@@ -155,15 +157,17 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
 
     in_holder = narrow.union(broad).where(F.size("seen") > 0)
     judged = shared.join(holders.select("print", "whole", F.col("doc_id").alias("holder")), ["print", "whole"])
-    whole = judged.where("doc_id > holder").select("doc_id", "first", F.col("stop").alias("stop"))
+    whole = judged.where("doc_id > holder").select("doc_id", F.array("first").alias("first"), F.array("stop").alias("stop"))
     parts = (
         judged.where("doc_id = holder")
         .join(in_holder, ["print", "whole"])
-        .select("doc_id", "first", F.explode("seen").alias("place"))
-        .select("doc_id", (F.col("first") + F.col("place")).alias("first"), (F.col("first") + F.col("place") + 1).alias("stop"))
+        .withColumn("starts", F.transform("seen", lambda place: F.col("first") + place))
+        .select("doc_id", F.col("starts").alias("first"), F.transform("starts", lambda start: start + 1).alias("stop"))
     )
-    spans = whole.union(parts).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
+    spans = whole.union(parts).groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("first", "stop")])
     spans = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    # Saved first, so that the files of the steps before can go while whole texts are shuffled.
+    spans = saved(spans, "spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def kept(text: pd.Series, first: pd.Series, stop: pd.Series, copy: pd.Series) -> pd.DataFrame:
@@ -172,7 +176,7 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
             columns=["n_bytes", "n_removed", "n_spans", "kept"],
         )
 
-    joined = docs.dropDuplicates(["doc_id"]).join(spans, "doc_id", "left")
+    joined = once.join(spans, "doc_id", "left")
     cut_docs = joined.select("doc_id", kept("text", "first", "stop", F.coalesce("copy", F.lit(False))).alias("cut"))
     return cut_docs.select("doc_id", "cut.*")
 
