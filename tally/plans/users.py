@@ -50,7 +50,7 @@ def user_json_stream_scan(spark: SparkSession, landed_dir: str, run_dir: str) ->
     ``path``, ``line_no``, ``value``) as a stream into ``run_dir``, and return
     everything parsed so far. A later call resumes with new files only."""
     schema = "path STRING, line_no INT, value STRING"
-    landed = spark.readStream.schema(schema).parquet(landed_dir)
+    landed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000).parquet(landed_dir)
     query = start_user_json_stream(landed, f"{run_dir}/users", f"{run_dir}/checkpoint")
     run_until_done(query)
     schema = "path STRING, line_no INT, name STRING, sex STRING, age INT, corrupt_record STRING"

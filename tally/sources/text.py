@@ -17,12 +17,13 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_text_folder(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, files_per_trigger: int | None = 1000
 ) -> DataFrame:
     """Lines of the files that appear in ``folder`` or its sub-folders, as a stream.
 
     Spark remembers the files it has read in the checkpoint, so after a
-    restart only new files are read.
+    restart only new files are read. ``files_per_trigger`` bounds each
+    micro-batch, so a backlog is read in steps that a restart needn't repeat.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if files_per_trigger:
