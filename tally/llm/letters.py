@@ -42,13 +42,15 @@ def letter_ngrams(texts: list[str | None], order: int, marks: bool = False) -> I
 
     Case is ignored, and a run of other characters counts as one gap. With
     ``marks``, case counts, and so do all characters but white space. Each text
-    starts after a gap, and each of its pieces as if it were a text.
+    starts after a gap, and each of its further pieces after the one before.
     """
     pieces, held = [], 0
     for i, text in enumerate(texts):
+        before = " " * order
         for at in range(0, len(text or ""), PIECE):
             piece = text[at : at + PIECE]
-            pieces.append((i, " " * order + (piece if marks else piece.lower())))
+            pieces.append((i, before + (piece if marks else piece.lower())))
+            before = _ending(pieces[-1][1], order, marks)
             held += len(pieces[-1][1])
             if held >= PIECE:
                 yield _joined(pieces, order, marks)
@@ -57,6 +59,18 @@ def letter_ngrams(texts: list[str | None], order: int, marks: bool = False) -> I
         yield _joined(pieces, order, marks)
 
 
+def _ending(text: str, order: int, marks: bool) -> str:
+    """The last ``order`` letters and gaps of ``text``."""
+    codes, kept = _codes(marks), ""
+    for c in reversed(text):
+        c = c if codes[ord(c)] else " "
+        if c != " " or kept[:1] != " ":
+            kept = c + kept
+        if len(kept) == order:
+            break
+    return kept.rjust(order)
+
+
 def _joined(pieces: list[tuple[int, str]], order: int, marks: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = _codes(marks)[np.frombuffer("".join(p for _, p in pieces).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     starts = np.cumsum([0, *[len(p) for _, p in pieces[:-1]]])

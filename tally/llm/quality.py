@@ -3,7 +3,9 @@
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing:
 n-grams seen once, twice and more often are discounted differently. Its counts
 and probabilities are tables, joined by n-gram and by context. Texts whose
-perplexity exceeds nearly all trusted texts of their language are turned down.
+perplexity exceeds nearly all trusted texts of their language are turned down,
+and so are those with a stretch of a few characters that is less likely than any
+in nearly all trusted texts: a few insults hardly change a long text's perplexity.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from tally.llm.scratch import saved, sent_if_small
 
 #: One in so many trusted texts sets thresholds instead of being learned from.
 HELD_OUT = 5
+#: Characters of a stretch, about a word.
+STRETCH = 8
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -71,13 +75,16 @@ def trained_model(texts: DataFrame, order: int = 5, ngrams: int = 1_000_000) ->
 
 
 def rated_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, allowance: float = 1.05) -> DataFrame:
-    """``doc_id, lang, n_characters, perplexity, threshold, accepted`` of ``docs`` (``doc_id, text, lang``).
+    """``doc_id, lang, n_characters, perplexity, threshold, oddest, oddest_threshold, accepted`` of ``docs`` (``doc_id, text, lang``).
 
     ``trusted`` has the doc_id of each trusted document. One in ``HELD_OUT`` isn't
     learned from, but sets the thresholds: a language's is the given quantile of
     these texts' perplexities times ``allowance``; a language without any takes that of all trusted texts.
     Perplexities include a few usual characters, so that short texts aren't judged
-    by one odd word. A text of white space alone has no perplexity and isn't
+    by one odd word. ``oddest`` is the perplexity of a text's least likely
+    ``STRETCH`` characters, with a threshold found in the same way, but not below
+    that of all trusted texts if the language has too few to tell the quantile;
+    accepted texts exceed neither. A text of white space alone has no perplexity and isn't
     accepted; without trusted text, nothing has a perplexity or is judged.
     Other columns are ignored.
     """
@@ -87,18 +94,27 @@ def rated_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995
     learned = saved(trusted.where(~held_out), "trusted-to-learn-from")
     model = trained_model(docs.join(sent_if_small(learned), "doc_id", "left_semi"))
     if model is None:
-        unknown = {"n_characters": "long", "perplexity": "double", "threshold": "double", "accepted": "boolean"}
+        numbers = dict.fromkeys(["perplexity", "threshold", "oddest", "oddest_threshold"], "double")
+        unknown = {"n_characters": "long", **numbers, "accepted": "boolean"}
         return docs.drop("text").select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("nats double, n_characters long")
+    @F.pandas_udf("nats double, n_characters long, most double")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        nats, n = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
+        nats, n, most = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+        last, end = -1, np.zeros(STRETCH)
         for text, starts, grams in letter_ngrams(texts.tolist(), len(shared.value), marks=True):
-            np.add.at(nats, text, -text_sums(log_probabilities(shared.value, grams), starts)[:, 0])
+            costs = -log_probabilities(shared.value, grams)[:, 0].astype(np.float64)
+            np.add.at(nats, text, text_sums(costs[:, None], starts)[:, 0])
             # A text's gaps alone say nothing.
             np.add.at(n, text, text_sums((grams & low(1) > 0)[:, None], starts)[:, 0].astype(np.int64))
-        return pd.DataFrame({"nats": nats, "n_characters": n})
+            for i, own in zip(text, np.split(costs, starts[1:]), strict=True):
+                # Stretches go on from one piece of a text to the next.
+                own = np.concatenate([end if i == last else np.zeros(STRETCH), own])
+                sums = np.cumsum(own)
+                most[i] = max(most[i], (sums[STRETCH:] - sums[:-STRETCH]).max(initial=0))
+                last, end = i, own[-STRETCH:]
+        return pd.DataFrame({"nats": nats, "n_characters": n, "most": most})
 
     rated = saved(docs.select("doc_id", "lang", measure("text").alias("m")).select("doc_id", "lang", "m.*"), "rated")
     known = rated.where("n_characters > 0").join(trusted, "doc_id", "left_semi")
@@ -106,12 +122,23 @@ def rated_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995
         known = known.where(held_out)
     usual = known.agg(F.sum("nats") / F.sum("n_characters")).first()[0]
     perplexity = F.exp((F.col("nats") + PRIOR_LETTERS * usual) / (F.col("n_characters") + PRIOR_LETTERS))
-    rated = rated.withColumn("perplexity", F.when(F.col("n_characters") > 0, perplexity))
-    limit = F.percentile_approx(perplexity, quantile, 10_000) * allowance
-    overall = known.agg(limit).first()[0]
-    by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own"))
-    threshold = F.coalesce("own", F.lit(overall))
-    accepted = F.coalesce(F.col("perplexity") <= threshold, F.lit(False))
+    oddest = F.exp(F.col("most") / STRETCH)
+    judged = F.col("n_characters") > 0
+    rated = rated.withColumns({"perplexity": F.when(judged, perplexity), "oddest": F.when(judged, oddest)})
+    limits = [F.percentile_approx(measured, quantile, 10_000) * allowance for measured in (perplexity, oddest)]
+    overall = known.agg(*limits).first()
+    enough = F.count("*") * (1 - quantile) >= 1
+    own_oddest = F.when(enough, limits[1]).otherwise(F.greatest(limits[1], F.lit(overall[1])))
+    by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(limits[0].alias("own"), own_oddest.alias("own_oddest"))
+    threshold, oddest_threshold = F.coalesce("own", F.lit(overall[0])), F.coalesce("own_oddest", F.lit(overall[1]))
+    accepted = (F.col("perplexity") <= threshold) & (F.col("oddest") <= oddest_threshold)
     return rated.join(by_language, "lang", "left").select(
-        "doc_id", "lang", "n_characters", "perplexity", threshold.alias("threshold"), accepted.alias("accepted")
+        "doc_id",
+        "lang",
+        "n_characters",
+        "perplexity",
+        threshold.alias("threshold"),
+        "oddest",
+        oddest_threshold.alias("oddest_threshold"),
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tally.llm import letters
 from tally.llm.letters import BITS, log_probabilities
 from tally.llm.quality import rated_documents, trained_model
 
@@ -27,6 +28,24 @@ def test_labelled_texts(spark, tables):
     assert np.mean(held_out[0]) < 0.1
 
 
+def test_few_insults_in_good_prose(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1 AND toxic = 0 AND doc_id % 2 = 0")
+    # Only the English documents labelled toxic hold insults.
+    others = labels.where("quality = 1 AND doc_id % 2 = 1")
+    rows = rated_documents(docs.where("lang = 'en'"), trusted).join(others, "doc_id").collect()
+    assert np.mean([r.accepted for r in rows if r.toxic]) < 0.1
+    assert np.mean([r.accepted for r in rows if not r.toxic]) > 0.95
+
+
+def test_pieces_of_a_long_text(monkeypatch):
+    text = "the cat and the dog " * 20
+    whole = [g.tolist() for _, _, g in letters.letter_ngrams([text], 5, marks=True)]
+    monkeypatch.setattr(letters, "PIECE", 33)
+    pieces = [g.tolist() for _, _, g in letters.letter_ngrams([text], 5, marks=True)]
+    assert len(pieces) > 1 and sum(pieces, []) == whole[0]
+
+
 def test_odd_texts(spark):
     # Invented texts.
     rows = [(1, "the cat and the dog " * 9, "en"), (2, None, "en"), (3, "?!", None), (4, "the dog", "xx"), (5, "zq" * 99, None)]
