@@ -34,11 +34,11 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(n - (n + 1) * share * seen[n + 1] / seen[n], 0.05), n - 0.05) for n in (1, 2, 3)]
 
 
-def trained_model(texts: DataFrame, order: int = 5, ngrams: int = 1_000_000) -> list[Table] | None:
+def trained_model(texts: DataFrame, order: int = 5) -> list[Table] | None:
     """A model of all texts in ``texts`` (``text``); None if they are all empty.
 
-    All n-grams are counted and smoothed. Of each order, the ``ngrams`` most
-    frequent n-grams and contexts are kept for use, which bounds the model.
+    All n-grams are counted, smoothed and kept. Each different n-gram and each
+    context takes 12 bytes in the driver and in every task.
     """
     counts = ngram_counts(texts.select("text", F.lit("").alias("lang")), order, marks=True).select("gram", "n")
     levels = [saved(counts, "ngrams")]
@@ -59,10 +59,10 @@ def trained_model(texts: DataFrame, order: int = 5, ngrams: int = 1_000_000) ->
         contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("back"))
         contexts = saved(contexts, "contexts")
         p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("back") * F.col("below")
-        table = saved(level.join(contexts, "context").join(below, "rest").select("gram", "n", p.alias("p")), "probabilities")
+        table = saved(level.join(contexts, "context").join(below, "rest").select("gram", p.alias("p")), "probabilities")
         below = table.select(F.col("gram").alias("rest"), F.col("p").alias("below"))
-        grams = table.orderBy(F.desc("n"), "gram").limit(ngrams).toPandas().sort_values("gram")
-        backs = contexts.orderBy(F.desc("total"), "context").limit(ngrams).toPandas().sort_values("context")
+        grams = table.toPandas().sort_values("gram")
+        backs = contexts.select("context", "back").toPandas().sort_values("context")
         model.append(
             (
                 grams["gram"].to_numpy(),

@@ -19,6 +19,14 @@ def test_probabilities_sum_to_one(spark):
         assert p.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_all_ngrams_are_kept(spark):
+    # Over a million different pairs of characters.
+    characters = [chr(0x4E00 + i) for i in range(1100)]
+    texts = [(" ".join(a + b for b in characters),) for a in characters]
+    model = trained_model(spark.createDataFrame(texts, "text string"), order=2)
+    assert len(model[-1][0]) >= 1100 * 1100
+
+
 def test_labelled_texts(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
     good = labels.where("quality = 1")
