@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.letters import Table, fit, letter_ngrams, log_probabilities, merged, text_sums
+from tally.llm.letters import Table, fit, letter_ngrams, log_probabilities, text_sums
+from tally.llm.scratch import saved
 
 #: Letters of a usual text that are added to each text before it is rejected, so that a few odd ones don't suffice.
 PRIOR_LETTERS = 30
@@ -24,16 +25,20 @@ PRIOR_LETTERS = 30
 class LanguageModels:
     order: int
     languages: list[str]
-    model: list[Table]
+    #: By language, so that together they are as large as the n-grams that each language has.
+    models: list[list[Table]]
     #: By language: the usual cross-entropy of a text, and the highest that is accepted.
     usual: np.ndarray
     highest: np.ndarray
 
-    def sums(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log likelihood by language, and its number of letters and gaps."""
-        total, n = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+    def sums(self, texts: list[str | None], languages: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log likelihood by language (all, or those at the given places), and its number of letters and gaps."""
+        models = self.models if languages is None else [self.models[i] for i in languages]
+        total, n = np.zeros((len(texts), len(models))), np.zeros(len(texts))
         for text, starts, grams in letter_ngrams(texts, self.order):
-            np.add.at(total, text, text_sums(log_probabilities(self.model, grams), starts))
+            different, place = np.unique(grams, return_inverse=True)
+            for i, model in enumerate(models):
+                np.add.at(total[:, i], text, text_sums(log_probabilities(model, different)[place], starts)[:, 0])
             np.add.at(n, text, np.diff(np.append(starts, len(grams))))
         return total, n
 
@@ -69,51 +74,42 @@ def ngram_counts(docs: DataFrame, order: int, marks: bool = False) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train_languages(
-    docs: DataFrame,
-    order: int = 4,
-    ngrams: int = 100_000,
-    table_cells: int = 20_000_000,
-    calibration_docs: int = 500,
-    margin: float = 0.5,
-) -> LanguageModels | None:
+def train_languages(docs: DataFrame, order: int = 4, calibration_docs: int = 500, margin: float = 0.5) -> LanguageModels | None:
     """Train on all texts of ``docs`` (``text, lang``) with a lang; None if there are none.
 
-    All texts are counted. Each language keeps its ``ngrams`` most frequent
-    n-grams, or fewer if all languages' tables would hold over ``table_cells``
-    numbers; that bounds what is sent to every task. Up to ``calibration_docs``
-    texts of each language set its highest accepted cross-entropy: the highest
-    of theirs, and ``margin`` more.
+    All n-grams of all texts are counted and kept; each different one of a
+    language takes 12 bytes in every task, and so does each context. A language's
+    highest accepted cross-entropy is the highest of up to ``calibration_docs`` texts, and ``margin`` more.
     """
     docs = docs.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
 
-    counts = ngram_counts(docs, order)
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    most = counts.withColumn("place", frequent).where(F.col("place") <= ngrams).toPandas()
-    if most.empty:
+    counts = ngram_counts(docs, order).toPandas().sort_values(["lang", "gram"])
+    if counts.empty:
         return None
-    languages = sorted(most["lang"].unique())
-    most = most[most["place"] <= table_cells // len(languages) ** 2].sort_values("gram")
-    single = [most[most["lang"] == lang] for lang in languages]
-    model = merged([fit(own["gram"].to_numpy(), own["n"].to_numpy(), order) for own in single])
-    models = LanguageModels(order, languages, model, np.zeros(len(languages)), np.full(len(languages), np.inf))
-
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = docs.select("lang", "text").withColumn("place", drawn).where(F.col("place") <= calibration_docs)
+    languages, fitted = [], []
+    for lang, own in counts.groupby("lang"):
+        languages.append(lang)
+        tables = fit(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        fitted.append([(grams, p.astype(np.float32), contexts, back.astype(np.float32)) for grams, p, contexts, back in tables])
+    models = LanguageModels(order, languages, fitted, np.zeros(len(languages)), np.full(len(languages), np.inf))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches):
+        places = {lang: i for i, lang in enumerate(shared.value.languages)}
         for rows in batches:
-            total, n = shared.value.sums(rows["text"].tolist())
-            own = np.array([shared.value.languages.index(lang) if lang in shared.value.languages else 0 for lang in rows["lang"]])
-            yield pd.DataFrame({"lang": rows["lang"], "total": -total[np.arange(len(own)), own], "n": n})
-
-    measured = sample.mapInPandas(measure, "lang string, total double, n double").toPandas()
-    for i, lang in enumerate(languages):
-        own = measured[(measured["lang"] == lang) & (measured["n"] > 0)]
-        models.usual[i] = own["total"].sum() / own["n"].sum()
-        shrunk = (own["total"] + PRIOR_LETTERS * models.usual[i]) / (own["n"] + PRIOR_LETTERS)
-        models.highest[i] = shrunk.max() + margin
+            for lang, texts in rows.groupby("lang")["text"]:
+                if lang in places:
+                    total, n = shared.value.sums(texts.tolist(), [places[lang]])
+                    yield pd.DataFrame({"lang": lang, "total": -total[:, 0], "n": n})
+
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    sample = docs.withColumn("place", drawn).where(F.col("place") <= calibration_docs)
+    measured = saved(sample.mapInPandas(measure, "lang string, total double, n double").where("n > 0"), "cross-entropies")
+    usual = measured.groupBy("lang").agg((F.sum("total") / F.sum("n")).alias("usual"))
+    shrunk = (F.col("total") + PRIOR_LETTERS * F.col("usual")) / (F.col("n") + PRIOR_LETTERS)
+    limits = measured.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.max(shrunk).alias("highest"))
+    limits = limits.toPandas().set_index("lang").loc[languages]
+    models.usual, models.highest = limits["usual"].to_numpy(), limits["highest"].to_numpy() + margin
     return models
 
 

@@ -4,7 +4,7 @@ An n-gram of letters is one integer: 12 bits for each letter, the last one
 lowest. A language model is a list with one entry per order, each holding
 sorted arrays: the n-grams and their log probabilities, then the contexts and
 the log weights with which they fall back to the next lower order. The log
-values have one column per language.
+values are columns.
 """
 
 from __future__ import annotations
@@ -114,18 +114,6 @@ def fit(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Table]:
     return model
 
 
-def merged(models: list[list[Table]]) -> list[Table]:
-    """One model with a column for each of ``models``."""
-    out = []
-    for m, tables in enumerate(zip(*models, strict=True), 1):
-        keys = np.unique(np.concatenate([t[0] for t in tables]))
-        contexts = np.unique(np.concatenate([t[2] for t in tables]))
-        p = np.hstack([log_probabilities(model[:m], keys) for model in models])
-        back = np.hstack([_found(t[2], t[3], contexts) for t in tables])
-        out.append((keys, p.astype(np.float32), contexts, back.astype(np.float32)))
-    return out
-
-
 def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Rows of ``values`` at ``wanted``, 0 for keys that aren't there."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tally.llm.languages import predicted_languages, train_languages
-from tally.llm.letters import BITS, fit, letter_ngrams, log_probabilities, low, merged
+from tally.llm.languages import LanguageModels, predicted_languages, train_languages
+from tally.llm.letters import BITS, fit, letter_ngrams, log_probabilities, low
 
 
 def _counts(text, order=3):
@@ -20,9 +20,10 @@ def test_probabilities_sum_to_one():
         p = np.exp(log_probabilities(model, (context << BITS) | letters))
         assert p.sum() == pytest.approx(1)
     other = fit(*_counts("der hund und die katze"), 3)
-    grams = _counts("the dog und cat")[0]
-    both = log_probabilities(merged([model, other]), grams)
-    assert both == pytest.approx(np.hstack([log_probabilities(m, grams) for m in (model, other)]), abs=1e-4)
+    (_, _, grams), = letter_ngrams(["the dog und cat"], 3)
+    both, n = LanguageModels(3, ["en", "de"], [model, other], np.zeros(2), np.zeros(2)).sums([None, "the dog und cat"])
+    assert both[1] == pytest.approx([log_probabilities(m, grams).sum() for m in (model, other)], abs=1e-4)
+    assert n.tolist() == [0, len(grams)]
 
 
 def test_ngrams_are_those_of_each_text():
@@ -42,6 +43,15 @@ def test_held_out_texts(spark, tables):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_many_languages_keep_all_ngrams(spark):
+    # Invented languages, each with letters of its own.
+    letters = [chr(0x4E00 + i) for i in range(1560)]
+    texts = [(" ".join(a + b for b in letters[i : i + 60] for a in letters[i : i + 60]), f"x{i}") for i in range(0, 1500, 10)]
+    models = train_languages(spark.createDataFrame(texts, "text string, lang string"))
+    assert len(models.languages) == 150
+    assert min(len(model[-1][0]) for model in models.models) >= 60 * 60
+
+
 def test_odd_texts(spark):
     # Invented texts.
     known = [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "fr"), ("?", None)]
