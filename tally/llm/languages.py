@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.letters import Table, fit, letter_ngrams, log_probabilities, text_sums
@@ -74,12 +74,12 @@ def ngram_counts(docs: DataFrame, order: int, marks: bool = False) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train_languages(docs: DataFrame, order: int = 4, calibration_docs: int = 500, margin: float = 0.5) -> LanguageModels | None:
+def train_languages(docs: DataFrame, order: int = 4, margin: float = 0.5) -> LanguageModels | None:
     """Train on all texts of ``docs`` (``text, lang``) with a lang; None if there are none.
 
     All n-grams of all texts are counted and kept; each different one of a
     language takes 12 bytes in every task, and so does each context. A language's
-    highest accepted cross-entropy is the highest of up to ``calibration_docs`` texts, and ``margin`` more.
+    highest accepted cross-entropy is the highest of its texts, and ``margin`` more.
     """
     docs = docs.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
 
@@ -102,9 +102,7 @@ def train_languages(docs: DataFrame, order: int = 4, calibration_docs: int = 500
                     total, n = shared.value.sums(texts.tolist(), [places[lang]])
                     yield pd.DataFrame({"lang": lang, "total": -total[:, 0], "n": n})
 
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = docs.withColumn("place", drawn).where(F.col("place") <= calibration_docs)
-    measured = saved(sample.mapInPandas(measure, "lang string, total double, n double").where("n > 0"), "cross-entropies")
+    measured = saved(docs.mapInPandas(measure, "lang string, total double, n double").where("n > 0"), "cross-entropies")
     usual = measured.groupBy("lang").agg((F.sum("total") / F.sum("n")).alias("usual"))
     shrunk = (F.col("total") + PRIOR_LETTERS * F.col("usual")) / (F.col("n") + PRIOR_LETTERS)
     limits = measured.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.max(shrunk).alias("highest"))

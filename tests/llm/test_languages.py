@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tally.llm.languages import LanguageModels, predicted_languages, train_languages
 from tally.llm.letters import BITS, fit, letter_ngrams, log_probabilities, low
@@ -52,6 +55,16 @@ def test_many_languages_keep_all_ngrams(spark):
     assert min(len(model[-1][0]) for model in models.models) >= 60 * 60
 
 
+def test_usual_texts_beside_many_copies(spark):
+    # Invented texts: one is there 600 times, the other, which comes last by hash, is all odd words.
+    letters = random.Random(1)
+    word = lambda: "".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    odd = spark.createDataFrame([(" ".join(word() for _ in range(200)),) for _ in range(20)], "text string")
+    other = odd.orderBy(F.xxhash64("text").desc()).first().text
+    docs = spark.createDataFrame([("the cat and the dog " * 20, "en")] * 600 + [(other, "en")], "text string, lang string")
+    assert not any(r.rejected for r in predicted_languages(docs, train_languages(docs)).collect())
+
+
 def test_odd_texts(spark):
     # Invented texts.
     known = [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "fr"), ("?", None)]
