@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.scratch import saved, sent_if_small
+
+#: Combinations of source, language and topic that one task weighs alone.
+ONE_TASK = 100_000
+
 #: Subjects told by their usual phrases; the first that occurs names a text's topic.
 TOPICS = {
     "legal": r"(?i)\b(licen[cs]ed?|copyright|all rights reserved)\b",
@@ -27,25 +32,23 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def token_shares(docs: DataFrame, column: str, least: float = 0.01) -> dict[str, float]:
-    """Shares of tokens by ``column``, for values that hold ``least`` or more.
-
-    There are at most 1 / ``least`` of them, however many values there are.
-    """
+def token_shares(docs: DataFrame, column: str) -> DataFrame:
+    """``value, share``: the share of all tokens that each value of ``column`` holds, but for null."""
     total = docs.agg(F.sum("n_tokens")).first()[0] or 0
-    by_value = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n_tokens").alias("n"))
-    return {r[0]: r.n / total for r in by_value.where(F.col("n") >= least * total).orderBy(column).collect()}
+    by_value = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.sum("n_tokens").alias("n"))
+    return by_value.select("value", F.coalesce(F.try_divide("n", F.lit(float(total))), F.lit(0.0)).alias("share"))
 
 
-def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
-    """Shares drawn towards each other (``power`` below 1), with the same sum."""
-    raised = {k: v**power for k, v in shares.items()}
-    return {k: v * sum(shares.values()) / sum(raised.values()) for k, v in raised.items()}
+def tempered(shares: DataFrame, power: float) -> DataFrame:
+    """Shares (``value, share``) drawn towards each other (``power`` below 1), with the same sum."""
+    raised = F.pow("share", F.lit(power))
+    before, after = shares.agg(F.sum("share"), F.sum(raised)).first()
+    return shares.select("value", (raised * F.lit((before or 0.0) / (after or 1.0))).alias("share"))
 
 
 def sampled_mixture(
     docs: DataFrame,
-    targets: dict[str, dict[str, float]],
+    targets: dict[str, DataFrame | dict[str, float]],
     seed: int = 0,
     rounds: int = 12,
     measured: DataFrame | None = None,
@@ -53,39 +56,43 @@ def sampled_mixture(
     """``docs`` with ``probability`` of being sampled and ``sampled``.
 
     ``docs`` has ``doc_id``, ``n_tokens`` and the columns that ``targets``
-    names. ``targets`` gives shares of all tokens by value; values that it
-    doesn't name, null among them, keep what is left as one class. Targets of
-    a class without tokens go to the others. Probabilities are as large as
-    they can be: the scarcest combination is kept whole. Rows that repeat a
-    document are kept or dropped together. Columns of ``docs`` named like the
-    two new ones are replaced. ``measured`` may hold the same documents without
-    their texts, to count tokens from.
+    names. ``targets`` gives shares of all tokens by value, as ``value, share``
+    or a dict; there may be any number. Values that it doesn't name, null among
+    them, keep what is left as one class. Targets of a class without tokens go
+    to the others. Probabilities are as large as they can be: the scarcest
+    combination is kept whole. Rows that repeat a document are kept or dropped
+    together. Columns of ``docs`` named like the two new ones are replaced.
+    ``measured`` may hold the same documents without their texts, to count
+    tokens from.
     """
     docs = docs.drop("probability", "sampled")
-    classes = {
-        f"class_{i}": F.coalesce(
-            F.array_position(F.array(*[F.lit(v) for v in shares]).cast("array<string>"), F.col(column)), F.lit(0)
-        )
-        for i, (column, shares) in enumerate(targets.items())
-    }
-    keyed = docs.withColumns(classes)
     tokens = F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(1)).cast("double")
-    # One row for each combination of target classes, few enough for one task, which then needs no exchange.
-    counted = keyed if measured is None else measured.withColumns(classes)
-    cells = counted.groupBy(*classes).agg(F.sum(tokens).alias("tokens")).coalesce(1)
-    cells = cells.withColumn("weight", F.col("tokens"))
+    # One row for each combination of values.
+    cells = (docs if measured is None else measured).groupBy(*targets).agg(F.sum(tokens).alias("tokens"))
+    for i, (column, shares) in enumerate(targets.items()):
+        if isinstance(shares, dict):
+            shares = docs.sparkSession.createDataFrame(list(shares.items()), "value string, share double")
+        shares = saved(shares.select(F.col("value").alias(f"class_{i}"), F.col("share").alias(f"target_{i}")), "targets")
+        left = max(0.0, 1 - (shares.agg(F.sum(f"target_{i}")).first()[0] or 0.0))
+        cells = cells.join(sent_if_small(shares), F.col(column) == F.col(f"class_{i}"), "left")
+        cells = cells.withColumn(f"target_{i}", F.coalesce(f"target_{i}", F.lit(left)))
+    cells = saved(cells.withColumn("weight", F.col("tokens")), "combinations")
+    if cells.count() <= ONE_TASK:
+        # Without exchanges, the many steps take a moment.
+        cells = cells.coalesce(1)
     for _ in range(rounds):
-        for name, shares in zip(classes, targets.values(), strict=True):
-            wanted = [max(0.0, 1 - sum(shares.values())), *shares.values()]
-            target = F.element_at(F.array(*[F.lit(float(v)) for v in wanted]), (F.col(name) + 1).cast("int"))
-            present = F.sum("weight").over(Window.partitionBy(name))
-            cells = cells.withColumn("weight", F.coalesce(F.try_divide(F.col("weight") * target, present), F.lit(0.0)))
-    rate = F.col("weight") / F.col("tokens")
-    highest = F.max(rate).over(Window.partitionBy())
-    rates = cells.select(*classes, F.coalesce(F.try_divide(rate, highest), F.lit(0.0)).alias("probability"))
+        for i in range(len(targets)):
+            present = F.sum("weight").over(Window.partitionBy(f"class_{i}"))
+            share = F.try_divide(F.col("weight") * F.col(f"target_{i}"), present)
+            cells = cells.withColumn("weight", F.coalesce(share, F.lit(0.0)))
+    rates = saved(cells.select(*targets, (F.col("weight") / F.col("tokens")).alias("rate")), "rates")
+    highest = rates.agg(F.max("rate")).first()[0] or 1.0
+    keys = [F.col(column).alias(f"key_{i}") for i, column in enumerate(targets)]
+    rates = saved(rates.select(*keys, (F.col("rate") / F.lit(highest)).alias("probability")), "probabilities")
+    same = [F.col(column).eqNullSafe(F.col(f"key_{i}")) for i, column in enumerate(targets)]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
     return (
-        keyed.join(F.broadcast(rates), list(classes))
-        .drop(*classes)
+        docs.join(sent_if_small(rates), same)
+        .drop(*[f"key_{i}" for i in range(len(targets))])
         .withColumn("sampled", draw < F.col("probability"))
     )

@@ -7,6 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from tally.llm import mixing
 from tally.llm.mixing import sampled_mixture, tempered, token_shares, topic_of
 
 TARGETS = {"source": {"a": 0.3, "b": 0.3}, "lang": {"en": 0.5, "de": 0.3}}
@@ -49,20 +50,33 @@ def test_probabilities_and_shares(spark):
 def test_shares_and_topics(spark):
     docs = _docs(spark)
     shares = token_shares(docs, "source")
-    assert set(shares) == {"a", "b", "c"} and sum(shares.values()) < 1
-    assert token_shares(docs, "source", least=0.5).keys() <= {"a"}
-    even = tempered(shares, 0.0)
+    found = dict(shares.collect())
+    assert set(found) == {"a", "b", "c"} and sum(found.values()) < 1
+    even = dict(tempered(shares, 0.0).collect())
     assert len({round(v, 9) for v in even.values()}) == 1
-    assert sum(tempered(shares, 0.7).values()) == pytest.approx(sum(shares.values()))
+    assert sum(dict(tempered(shares, 0.7).collect()).values()) == pytest.approx(sum(found.values()))
     # Invented texts.
     texts = ["Copyright 2020, see http://x.example", "mail me@x.example", "see https://x.example", "", None]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(topic_of(F.col("text"))).collect()
     assert [r[0] for r in found] == ["legal", "contact", "web", "general", "general"]
 
 
+@pytest.mark.parametrize("one_task", [100_000, 0])
+def test_each_of_many_sources_has_its_target(spark, monkeypatch, one_task):
+    monkeypatch.setattr(mixing, "ONE_TASK", one_task)
+    # 150 sources below 1 % of the tokens each, the last ones twice as large as the first, beside a large one.
+    source = F.when(F.col("id") % 2 == 0, "large").otherwise(F.concat(F.lit("s"), (F.col("id") % 450 / 3).cast("int")))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), source.alias("source"), F.when(source > "s5", 2).otherwise(1).alias("n_tokens"))
+    targets = tempered(token_shares(docs, "source"), 0.5)
+    rows = sampled_mixture(docs, {"source": targets}, rounds=2).groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("n"))
+    kept, wanted = dict(rows.collect()), dict(targets.collect())
+    assert len(kept) > 100
+    assert {s: n / sum(kept.values()) for s, n in kept.items()} == pytest.approx(wanted)
+
+
 def test_no_rows(spark):
     none = _docs(spark, 0)
-    assert token_shares(none, "lang") == {}
+    assert token_shares(none, "lang").collect() == []
     assert sampled_mixture(none, {"source": {}, "lang": {}}).collect() == []
     one = sampled_mixture(_docs(spark, 1), {"source": {}, "lang": {"de": 1.0}}).collect()
     assert len(one) == 1
