@@ -6,6 +6,8 @@ and returns the operator's result with long texts reduced to digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from tally.llm.repeats import without_repeats
 from tally.llm.scratch import saved
 from tally.llm.sharding import shuffled_shards
 from tally.llm.similarity import similar_documents
+from tally.llm.token_files import read_token_files, write_token_files
 from tally.llm.urls import judged_urls
+from tally.llm.whitening import whitened
 from tally.sources.tables import read_table
+from tally.workspace import new_run_dir
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +107,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
+    return highest_products(_whole_vectors(spark, tables_dir), F.col("vec_id") % 50 == 0, k=5)
+
+
+def _whole_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vec_id, vector``: the stored vectors in steps of 1/256, without those that hold nulls or non-finite entries."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
-    vectors = read_table(spark, tables_dir, "embeddings").where(finite)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return highest_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+    return read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored vector, its first four whitened components, in steps of 1/256."""
+    return whitened(_whole_vectors(spark, tables_dir), components=4)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files; per document, its place among all tokens and a checksum of its ids.
+
+    ``tokenizer_file`` is by default a vocabulary of 50,257 byte pairs in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = new_run_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
