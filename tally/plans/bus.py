@@ -31,6 +31,7 @@ from tally.sources.bus import (
     decodable,
     decode_symbol_events,
     land_decoded,
+    read_kafka,
     unique_messages,
 )
 from tally.sources.catalog import save_bucketed
@@ -49,6 +50,7 @@ from tally.streaming.bus import (
     start_stream_sql,
     symbol_events,
 )
+from tally.streaming.prices import read_price_bars, start_price_bars
 from tally.workspace import local_path, new_run_dir, run_database
 
 TABLE = "bus_messages"
@@ -369,6 +371,67 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_time, topic, parti
 """
 
 
+def bus_price_bars(
+    spark: SparkSession, tables_dir: str, servers: str | None = None, topics: tuple[str, ...] = (MAIN_TOPIC, RETRY_TOPIC)
+) -> DataFrame:
+    """Hourly opening, highest, lowest and closing price per symbol, with the
+    number of events and their quantity; each event_id counts once, from its
+    earliest occurrence. Reads what ``topics`` hold on the bus at ``servers``,
+    or else the stored messages; ``python -m tally.bars`` keeps the bars up to
+    date until stopped."""
+    run = new_run_dir(spark, "bus-price-bars")
+    messages = read_kafka(spark, servers, topics) if servers else stream_table(spark, tables_dir, TABLE)
+    run_until_done(start_price_bars(messages, run, topics))
+    return read_price_bars(spark, run)
+
+
+BUS_PRICE_BARS_SQL = f"""
+WITH events AS (
+  SELECT * FROM ({_decoded_sql(MAIN_TOPIC, RETRY_TOPIC)}) WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_time, topic, partition, "offset") = 1),
+numbered AS (
+  SELECT *, time_bucket(INTERVAL '1 hour', event_time) AS window_start,
+         row_number() OVER (PARTITION BY time_bucket(INTERVAL '1 hour', event_time), symbol ORDER BY event_time, event_id) AS place,
+         count(*) OVER (PARTITION BY time_bucket(INTERVAL '1 hour', event_time), symbol) AS places
+  FROM events WHERE price IS NOT NULL AND event_time IS NOT NULL)
+SELECT window_start, symbol, max(price) FILTER (place = 1) AS open, max(price) AS high, min(price) AS low,
+       max(price) FILTER (place = places) AS close, count(*) AS events, CAST(sum(qty) AS BIGINT) AS volume
+FROM numbered GROUP BY window_start, symbol
+"""
+
+
+def account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account that the accounts table holds or an event names, with
+    ``known`` (the table holds it), its events, their quantity and the latest
+    event time. Dormant accounts have no events; unknown ones are not known.
+
+    Events are folded per account before they meet the table, so the busiest
+    account is one row there."""
+    topics = _messages(spark, tables_dir).where(F.col("topic").isin(MAIN_TOPIC, RETRY_TOPIC))
+    events = first_occurrences(decodable(decode_symbol_events(unique_messages(topics)))).select("first.*")
+    per_account = events.where("account_id IS NOT NULL").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("qty").alias("total_qty"), F.max("event_time").alias("last_event_time")
+    )
+    accounts = read_table(spark, tables_dir, "accounts").select("account_id", F.lit(True).alias("known"))
+    return accounts.join(per_account, "account_id", "full_outer").select(
+        "account_id",
+        F.coalesce("known", F.lit(False)).alias("known"),
+        F.coalesce("events", F.lit(0)).alias("events"),
+        "total_qty",
+        "last_event_time",
+    )
+
+
+ACCOUNT_ACTIVITY_SQL = f"""
+WITH per_account AS (
+  SELECT account_id, count(*) AS events, CAST(sum(qty) AS BIGINT) AS total_qty, max(event_time) AS last_event_time
+  FROM ({BUS_DEDUP_EVENTS_SQL}) WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT coalesce(a.account_id, e.account_id) AS account_id, a.account_id IS NOT NULL AS known,
+       coalesce(events, 0) AS events, total_qty, last_event_time
+FROM accounts a FULL JOIN per_account e ON a.account_id = e.account_id
+"""
+
+
 def bus_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every captured record once into a catalog table partitioned by
     topic and UTC day, and return the landed table."""

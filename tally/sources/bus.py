@@ -49,6 +49,10 @@ EVENT_COLUMNS = ["event_id", "account_id", "symbol", "qty", "price", "event_time
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
+RECORD_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, timestamp_type INT"
+)
+
 
 def read_kafka(
     spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest", **options: str
@@ -75,6 +79,15 @@ def read_kafka(
     return records.withColumnRenamed("timestampType", "timestamp_type").select(*RECORD_COLUMNS)
 
 
+def stream_records(
+    spark: SparkSession, topics: Sequence[str], servers: str | None = None, folder: str | None = None, **options: str
+) -> DataFrame:
+    """Bus records as a stream: live from ``servers``, or else from Parquet files in ``folder``."""
+    if servers:
+        return read_kafka(spark, servers, topics, **options)
+    return spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(folder).where(F.col("topic").isin(*topics))
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once; captured copies are identical.
 
