@@ -15,20 +15,23 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tally.llm.scratch import saved, sent_if_small
 
 #: Bytes of four ranks, by their control byte.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-#: Characters of texts encoded at once, and of different words whose ids a task remembers.
-PIECE, REMEMBERED = 1 << 22, 1 << 24
+#: Characters of texts encoded at once, and of different words whose ids a worker remembers.
+PIECE, REMEMBERED = 1 << 21, 1 << 22
 
 # Between two visible characters, a single space starts a token. So texts can be cut there.
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -53,54 +56,57 @@ def unpacked(controls: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers.view("<u4").reshape(-1)
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of each document, the ids as 32-bit numbers."""
+@lru_cache(maxsize=1)
+def _words_known(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer, and ids of words that a worker process has met; both serve all its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives every core a task of its own.
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True  # A text that spells a special token is still text.
+    return tokenizer, {}
+
+
+def encoded_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
+    """The ids of each text. Each different word is encoded once, and its ids are copied to all its places."""
+    tokenizer, known = _words_known(tokenizer_file)
+    split = [_WORDS.split(text) for text in texts]
+    word, words = pd.factorize(np.array(list(chain.from_iterable(split)), dtype=object))
+    new = [w for w in words if w not in known]
+    found = dict(zip(new, [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], strict=True))
+    ids = [known[w] if w in known else found[w] for w in words]
+    if sum(map(len, known)) < REMEMBERED:
+        # Frequent words come early, so later ones need no place.
+        known.update(found)
+    flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
+    sizes = np.array([len(i) for i in ids]) // 4
+    first, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
+    stops = np.cumsum(sizes)
+    every = flat[np.arange(stops[-1]) + np.repeat(first - stops + sizes, sizes)]
+    return np.split(every, stops[np.cumsum([len(s) for s in split]) - 1][:-1])
+
+
+def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of each document, the ids as numbers of type ``kind``."""
 
     def encode(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives every core a task of its own.
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True  # A text that spells a special token is still text.
-
-        known: dict[str, list[int]] = {}
-
-        def ids_of(texts: list[str]) -> list[bytes]:
-            """Encode each different word once and copy its ids to all its places."""
-            split = [_WORDS.split(text) for text in texts]
-            word, words = pd.factorize(np.array(list(chain.from_iterable(split)), dtype=object))
-            new = [w for w in words if w not in known]
-            known.update(zip(new, [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], strict=True))
-            ids = [known[w] for w in words]
-            if sum(map(len, known)) > REMEMBERED:
-                known.clear()
-            sizes = np.array([len(i) for i in ids])
-            flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=sizes.sum())
-            first, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
-            stops = np.cumsum(sizes)
-            every = flat[np.arange(stops[-1]) + np.repeat(first - stops + sizes, sizes)]
-            last = stops[np.cumsum([len(s) for s in split]) - 1]
-            return [np.append(part, np.uint32(end_id)).tobytes() for part in np.split(every, last[:-1])]
-
         for rows in batches:
             piece = rows["text"].str.len().cumsum() // PIECE
             for _, some in rows.groupby(piece):
-                ids = pd.Series(ids_of(some["text"].to_list()), index=some.index)
-                yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64"), "n_tokens": ids.map(len) // 4, "ids": ids})
+                ids = [np.append(i, end_id).astype(kind) for i in encoded_texts(some["text"].to_list(), tokenizer_file)]
+                yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array, "n_tokens": map(len, ids), "ids": [i.tobytes() for i in ids]})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
 
 
-def _uses(encoded: DataFrame) -> DataFrame:
+def _uses(encoded: DataFrame, kind: str) -> DataFrame:
     """``id, n``: how often each id is used."""
 
     def count(batches):
         total = np.zeros(0, dtype=np.int64)
         for rows in batches:
-            found = np.bincount(np.frombuffer(b"".join(rows["ids"]), dtype="<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(rows["ids"]), dtype=kind), minlength=len(total))
             found[: len(total)] += total
             total = found
         ids = np.flatnonzero(total)
@@ -120,9 +126,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ``file_bytes`` bytes, or one document if that is longer.
     """
     spark = docs.sparkSession
-    encoded = saved(_encoded(docs, tokenizer_file, end_id), "token-ids")
+    largest = max(_words_known(tokenizer_file)[0].get_vocab_size() - 1, end_id)
+    kind = "<u2" if largest < 1 << 16 else "<u4"
+    encoded = saved(_encoded(docs, tokenizer_file, end_id, kind), "token-ids")
     # At most as many rows as the tokenizer has ids.
-    uses = _uses(encoded).orderBy(F.desc("n"), "id").collect()
+    uses = _uses(encoded, kind).orderBy(F.desc("n"), "id").collect()
     ids = np.array([row["id"] for row in uses], dtype=np.int64)
     ranks = pd.DataFrame({"rank": np.arange(len(ids)), "id": ids})
     spark.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
@@ -136,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             counts = rows["n_tokens"]
             rows["start"] = start + counts.cumsum() - counts
             start += int(counts.sum())
-            both = [packed(rank_of[np.frombuffer(raw, dtype="<u4")]) for raw in rows.pop("ids")]
+            both = [packed(rank_of[np.frombuffer(raw, dtype=kind)]) for raw in rows.pop("ids")]
             yield rows.assign(doc_id=rows["doc_id"].astype("Int64"), controls=[c for c, _ in both], ranks=[d for _, d in both])
 
     in_order = encoded.repartitionByRange(int(size // file_bytes) + 1, "doc_id", "n_tokens")
