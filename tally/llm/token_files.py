@@ -35,6 +35,7 @@ PIECE, REMEMBERED = 1 << 21, 1 << 22
 
 # Between two visible characters, a single space starts a token. So texts can be cut there.
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
+_WIDE_GAP = re.compile(r"\s(?: |(?<= )\s)")
 
 _DOCUMENTS = "doc_id long, file int, start long, n_tokens long, controls binary, ranks binary"
 
@@ -56,6 +57,14 @@ def unpacked(controls: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers.view("<u4").reshape(-1)
 
 
+def _split(text: str) -> list[str]:
+    """``text`` in pieces whose tokens don't depend on their neighbours."""
+    if _WIDE_GAP.search(text):
+        return _WORDS.split(text)
+    first, *others = text.split(" ")
+    return [first, *[" " + word for word in others]]
+
+
 @lru_cache(maxsize=1)
 def _words_known(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """The tokenizer, and ids of words that a worker process has met; both serve all its tasks."""
@@ -70,7 +79,7 @@ def _words_known(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def encoded_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
     """The ids of each text. Each different word is encoded once, and its ids are copied to all its places."""
     tokenizer, known = _words_known(tokenizer_file)
-    split = [_WORDS.split(text) for text in texts]
+    split = [_split(text) for text in texts]
     word, words = pd.factorize(np.array(list(chain.from_iterable(split)), dtype=object))
     new = [w for w in words if w not in known]
     found = dict(zip(new, [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], strict=True))

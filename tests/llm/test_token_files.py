@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from tally.llm import token_files
 from tally.llm.jobs import document_tokens
@@ -15,12 +16,12 @@ from tally.sources.tables import read_table
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _ids(text):
-    from tokenizers import Tokenizer
+PLAIN = Tokenizer.from_file(TOKENIZER)
+PLAIN.encode_special_tokens = True
+
 
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+def _ids(text):
+    return [*PLAIN.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_numbers_of_all_sizes():
