@@ -19,7 +19,7 @@ ONE_TASK = 100_000
 #: Subjects told by their usual phrases; the first that occurs names a text's topic.
 TOPICS = {
     "legal": r"(?i)\b(licen[cs]ed?|copyright|all rights reserved)\b",
-    "contact": r"(?i)[a-z0-9._-]+@[a-z0-9-]+\.[a-z]|\bphone\b",
+    "contact": r"(?i)[a-z0-9._-]@[a-z0-9-]+\.[a-z]|\bphone\b",
     "web": r"(?i)https?://",
 }
 
