@@ -1,4 +1,4 @@
-"""Jobs that compare what senders say on the message bus with the lines they deliver."""
+"""Jobs on how senders behave: when they deliver lines, and when they only say that they are alive."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from tally.functions.json import json_string
 from tally.operators.nearest import nearest_events
 from tally.sources.bus import HEARTBEAT_TOPIC, decodable, decode_messages, unique_messages
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, stream_table
+from tally.streaming.batches import run_until_done
+from tally.streaming.lines import read_sender_bursts, start_sender_bursts
+from tally.workspace import new_run_dir
 
 HEARTBEAT_SCHEMA = StructType([StructField("sender", VariantType())])
 
@@ -54,3 +57,24 @@ SELECT sender, last_line_at, min(next_line_at) AS next_line_at, min(sent) AS fir
 FROM both_sides WHERE last_line_at IS NULL OR sent - last_line_at > INTERVAL '60 seconds'
 GROUP BY sender, last_line_at
 """
+
+
+def sender_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Bursts of each sender's lines by the sender's clock: lines sent at most
+    60 (``gap_seconds``) seconds apart belong together. A late line that closes
+    a gap joins the bursts on both sides. Re-delivered copies count once."""
+    run = new_run_dir(spark, "sender-bursts")
+    lines = stream_table(spark, tables_dir, "line_arrivals")
+    run_until_done(start_sender_bursts(lines, f"{run}/bursts", f"{run}/checkpoint", gap_seconds))
+    return read_sender_bursts(spark, f"{run}/bursts", gap_seconds)
+
+
+SENDER_BURSTS_SQL = """
+WITH sent AS (SELECT DISTINCT line_id, sender, sent_at FROM line_arrivals WHERE sent_at IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce(sent_at - lag(sent_at) OVER (PARTITION BY sender ORDER BY sent_at) > INTERVAL '60 seconds', true) AS starts FROM sent),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sender ORDER BY sent_at RANGE UNBOUNDED PRECEDING) AS burst FROM gaps)
+SELECT sender, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS lines
+FROM numbered GROUP BY sender, burst
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tally.operators.bursts import bursts
 from tally.operators.changelog import sum_per_key
 from tally.operators.counts import count_by_key, day_totals, interval_counts, running_counts
 from tally.operators.ranking import preview
@@ -219,6 +220,33 @@ def read_running_counts(spark: SparkSession, sink: str, totals_dir: str) -> Data
     )
 
 
+def start_sender_bursts(
+    lines: DataFrame, sink: str, checkpoint: str, gap_seconds: int = 60, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep what :func:`read_sender_bursts` needs to group each sender's lines by the sender's clock.
+
+    Each micro-batch writes the bursts among its own lines. Copies of a line
+    are dropped by ``line_id``, and the ids seen are kept across a restart.
+    """
+    sent = lines.where("sent_at IS NOT NULL").dropDuplicates(["line_id"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        single = batch.select("sender", F.col("sent_at").alias("first"), F.col("sent_at").alias("last"), F.lit(1).cast("long").alias("events"))
+        write_batch(bursts(single, "sender", gap_seconds), sink, batch_id)
+
+    return start_per_batch(sent, per_batch, checkpoint, trigger, no_data_batches=False)
+
+
+def read_sender_bursts(spark: SparkSession, sink: str, gap_seconds: int = 60) -> DataFrame:
+    """``sender, first_sent_at, last_sent_at, lines`` of each burst after all micro-batches so far.
+
+    A late line extends a burst, joins two, or is one of its own, however late it is.
+    """
+    parts = read_batches(spark, sink, StructType.fromDDL("sender STRING, first TIMESTAMP, last TIMESTAMP, events BIGINT"))
+    names = {"first": "first_sent_at", "last": "last_sent_at", "events": "lines"}
+    return bursts(parts, "sender", gap_seconds).withColumnsRenamed(names)
+
+
 def start_live_line_counts(
     lines: DataFrame,
     sink: str,
