@@ -51,6 +51,7 @@ from tally.streaming.bus import (
     symbol_events,
 )
 from tally.streaming.prices import read_price_bars, start_price_bars
+from tally.streaming.retries import read_retry_delays, start_retry_delays
 from tally.workspace import local_path, new_run_dir, run_database
 
 TABLE = "bus_messages"
@@ -400,6 +401,27 @@ FROM numbered GROUP BY window_start, symbol
 """
 
 
+def bus_retry_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per re-sent symbol event, when its latest original of the hour before
+    was sent and how long it waited; retries without one keep their row. Both
+    topics are read as streams."""
+    run = new_run_dir(spark, "bus-retry-delays")
+    for query in start_retry_delays(stream_table(spark, tables_dir, TABLE), run):
+        run_until_done(query)
+    return read_retry_delays(spark, run)
+
+
+BUS_RETRY_DELAYS_SQL = f"""
+WITH retries AS (SELECT * FROM ({_decoded_sql(RETRY_TOPIC)}) WHERE event_id IS NOT NULL),
+matched AS (
+  SELECT r.partition, r."offset", r.event_id, r.msg_time AS retried_at, max(o.msg_time) AS original_at
+  FROM retries r LEFT JOIN ({_decoded_sql(MAIN_TOPIC)}) o
+    ON o.event_id = r.event_id AND o.msg_time <= r.msg_time AND o.msg_time >= r.msg_time - INTERVAL '1 hour'
+  GROUP BY ALL)
+SELECT *, (epoch_us(retried_at) - epoch_us(original_at)) // 1000 AS delay_ms FROM matched
+"""
+
+
 def account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every account that the accounts table holds or an event names, with
     ``known`` (the table holds it), its events, their quantity and the latest
