@@ -31,7 +31,7 @@ from tally.llm.scratch import saved, sent_if_small
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 #: Characters of texts encoded at once, and of different words whose ids a worker remembers.
-PIECE, REMEMBERED = 1 << 21, 1 << 22
+PIECE, REMEMBERED = 1 << 21, 1 << 21
 
 # Between two visible characters, a single space starts a token. So texts can be cut there.
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -109,6 +109,12 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
     return texts.mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
 
 
+def _slices(batches, rows: int = 500):
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].copy()
+
+
 def _uses(encoded: DataFrame, kind: str) -> DataFrame:
     """``id, n``: how often each id is used."""
 
@@ -128,7 +134,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode ``docs`` (``doc_id, text``) and write them as token files to the new folder ``path``.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library that every
-    executor can read. ``end_id`` follows each document. A null or empty text
+    executor can read. It must hold byte pairs that are found within words, where a
+    word takes the space before it along. ``end_id`` follows each document. A null or empty text
     has no other token. Each row is a document of its own, also if it repeats a
     doc_id; then the shorter one comes first. Rows without doc_id come before
     all others, and other columns are ignored. A file holds about
@@ -149,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def pack(batches):
         start = 0
-        for rows in batches:
+        for rows in _slices(batches):
             counts = rows["n_tokens"]
             rows["start"] = start + counts.cumsum() - counts
             start += int(counts.sum())
@@ -171,7 +178,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     id_of = ranks.sort_values("rank")["id"].to_numpy(dtype="<u4")
 
     def unpack(batches):
-        for rows in batches:
+        for rows in _slices(batches):
             columns = zip(rows.pop("controls"), rows.pop("ranks"), rows["n_tokens"], strict=True)
             ids = [id_of[unpacked(controls, data, n)].tobytes() for controls, data, n in columns]
             yield rows.assign(doc_id=rows["doc_id"].astype("Int64"), ids=ids)
