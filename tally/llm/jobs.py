@@ -65,7 +65,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     """Sample ``docs`` towards a flatter mixture of sources and languages.
 
     Shares of tokens (words) by source and language are drawn towards each
-    other; topics keep theirs. Adds ``topic``, ``n_tokens``, ``probability`` and
+    other; topics keep theirs. 85 % of all tokens are sampled. Adds ``topic``, ``n_tokens``, ``probability`` and
     ``sampled``.
     """
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long")
@@ -73,7 +73,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     measured = saved(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), "document-sizes")
     power = {"source": 0.9, "lang": 0.9, "topic": 1.0}
     targets = {column: tempered(token_shares(measured, column), p) for column, p in power.items()}
-    return sampled_mixture(docs, targets, measured=measured)
+    return sampled_mixture(docs, targets, measured=measured, tokens_kept=0.85)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

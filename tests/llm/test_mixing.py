@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.llm import mixing
-from tally.llm.mixing import sampled_mixture, tempered, token_shares, topic_of
+from tally.llm.mixing import sampled_mixture, shares_reached, tempered, token_shares, topic_of
 
 TARGETS = {"source": {"a": 0.3, "b": 0.3}, "lang": {"en": 0.5, "de": 0.3}}
 
@@ -74,6 +74,35 @@ def test_each_of_many_sources_has_its_target(spark, monkeypatch, one_task):
     assert {s: n / sum(kept.values()) for s, n in kept.items()} == pytest.approx(wanted)
 
 
+def test_rare_sources_hardly_change_the_sample(spark):
+    many = _docs(spark).fillna("a").select("*", F.lit("own").alias("key_0"))
+    # Each has a source and a language of its own.
+    rare = spark.range(20).select(
+        (F.col("id") + 20000).alias("doc_id"), F.concat(F.lit("rare"), "id").alias("source"),
+        F.concat(F.lit("x"), "id").alias("lang"), F.lit(3).alias("n_tokens"), F.lit("own").alias("key_0"),
+    )
+    kept = []
+    for docs in (many, many.unionByName(rare)):
+        targets = {c: tempered(token_shares(docs, c), 0.9) for c in ("source", "lang")}
+        out = sampled_mixture(docs, targets, tokens_kept=0.85)
+        assert out.columns == [*docs.columns, "probability", "sampled"] and out.where("key_0 = 'own'").count() == docs.count()
+        expected, total = out.agg(F.sum(F.greatest("n_tokens", F.lit(1)) * F.col("probability")), F.sum(F.greatest("n_tokens", F.lit(1)))).first()
+        assert expected / total == pytest.approx(0.85)
+        kept.append(out.where("sampled").count())
+    assert kept[1] == pytest.approx(kept[0], rel=0.01)
+    assert out.where("source LIKE 'rare%' AND NOT sampled").count() == 0
+
+
+def test_missed_targets_are_told(spark):
+    docs = _docs(spark)
+    with pytest.warns(UserWarning, match="source miss their share of tokens; 'c' gets"):
+        out = sampled_mixture(docs, {"source": {"c": 0.6, "a": 0.2, "b": 0.2}}, tokens_kept=0.9)
+    wanted = spark.createDataFrame([("c", 0.6), ("none", 0.1)], "value string, share double")
+    reached = {r.value: (r.target, r.share) for r in shares_reached(out, "source", wanted).collect()}
+    assert reached["none"] == (0.1, 0.0)
+    assert reached["c"][0] == 0.6 and 0 < reached["c"][1] < 0.2
+
+
 def test_no_rows(spark):
     none = _docs(spark, 0)
     assert token_shares(none, "lang").collect() == []
