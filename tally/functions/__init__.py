@@ -2,9 +2,12 @@
 
 from tally.functions.json import (
     is_one_object,
+    json_fields,
     json_integer,
+    json_kind,
     json_number,
     json_string,
+    mark_strings,
     parse_json_object,
     signed_int_text,
     timestamp_text,
@@ -17,10 +20,13 @@ __all__ = [
     "WORD_SEPARATORS",
     "blank",
     "is_one_object",
+    "json_fields",
     "json_integer",
+    "json_kind",
     "json_number",
     "json_string",
     "lines_of",
+    "mark_strings",
     "parse_json_object",
     "signed_int_text",
     "timestamp_text",

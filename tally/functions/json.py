@@ -28,6 +28,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
+    # JSON sets no limit on levels or digits.
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 
@@ -57,33 +60,66 @@ def is_one_object(text: Column, record: Column) -> Column:
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     parsed = record.isNotNull() & record.getField(CORRUPT).isNull()
     single_brace = F.locate("}", trimmed) == F.length(trimmed)
-    # Read as text, nested values are only checked for their form.
-    element = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", _STRICT)
-    field = F.from_json(F.concat(F.lit('{"r":'), trimmed, F.lit("}")), "r string", _STRICT)
+    # No field is asked for, so the parser only checks the form of what it passes.
+    element = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<struct<>>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"r":'), trimmed, F.lit("}")), "r struct<>", _STRICT)
     alone = F.coalesce((F.size(element) == 1) & field.getField("r").isNotNull(), F.lit(False))
     return F.when(~parsed, F.lit(False)).when(single_brace, F.lit(True)).otherwise(alone)
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def mark_strings(text: Column) -> Column:
+    """JSON ``text`` with an ``s`` before every string value (not before names).
+
+    Fields of it that are parsed as text still tell ``"5"`` from ``5``; see
+    :func:`json_string`, :func:`json_integer`, :func:`json_number` and :func:`json_kind`.
+    """
+    # Once escaped quotes are written by number, each quote left starts or ends a string.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.regexp_replace(plain, r'"([^"]*+)"', '"s$1"')
+    return F.regexp_replace(marked, r'"s([^"]*+)"(\s*+:)', '"$1"$2')
 
 
 def json_string(v: Column) -> Column:
-    """The text of a JSON string held in a VARIANT field; null for other types."""
-    return F.when(_variant_type(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+    """The text of a JSON string parsed after :func:`mark_strings`; null for other types."""
+    return F.when(v.startswith("s"), F.substr(v, F.lit(2)))
 
 
 def json_integer(v: Column) -> Column:
-    """A JSON integer held in a VARIANT field as BIGINT; null for quoted numbers,
+    """A JSON integer parsed after :func:`mark_strings`, as BIGINT; null for quoted numbers,
     fractions, other types, and integers beyond the BIGINT range."""
-    return F.when(_variant_type(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "bigint"))
+    return F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("bigint"))
 
 
 def json_number(v: Column) -> Column:
-    """Any JSON number held in a VARIANT field as DOUBLE; null for other types."""
-    kind = _variant_type(v)
-    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(v, "$", "double"))
+    """Any JSON number parsed after :func:`mark_strings`, as DOUBLE; null for other types
+    and for numbers beyond the DOUBLE range."""
+    number = F.when(v.rlike(r"^-?[0-9]"), v.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
+def json_kind(v: Column) -> Column:
+    """The JSON type of a value parsed after :func:`mark_strings`: string, number, boolean, null, object or array."""
+    first = F.left(v, F.lit(1))
+    return (
+        F.when(v.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def json_fields(text: Column) -> Column:
+    """``name`` and ``json_type`` of the fields of a JSON object, each pair once.
+
+    Names that no schema declares are found too, and a name that the object
+    repeats with another type gives one entry for each type. Objects whose
+    values nest over 1,000 levels deep give null.
+    """
+    options = {k: v for k, v in _STRICT.items() if k != "columnNameOfCorruptRecord"}
+    fields = F.map_entries(F.from_json(mark_strings(text), "map<string, string>", options))
+    return F.array_distinct(F.transform(fields, lambda f: F.struct(f.key.alias("name"), json_kind(f.value).alias("json_type"))))
 
 
 def signed_int_text(text: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
 from tally.functions.json import json_string
 from tally.operators.nearest import nearest_events
@@ -14,13 +13,13 @@ from tally.streaming.batches import run_until_done
 from tally.streaming.lines import read_sender_bursts, start_sender_bursts
 from tally.workspace import new_run_dir
 
-HEARTBEAT_SCHEMA = StructType([StructField("sender", VariantType())])
+HEARTBEAT_FIELDS = ("sender",)
 
 
 def heartbeats(messages: DataFrame) -> DataFrame:
     """``sender, at`` of each heartbeat message that names its sender, each captured message once."""
     beats = unique_messages(messages.where(F.col("topic") == F.lit(HEARTBEAT_TOPIC)))
-    beats = decodable(decode_messages(beats, HEARTBEAT_SCHEMA))
+    beats = decodable(decode_messages(beats, HEARTBEAT_FIELDS))
     named = beats.select(json_string(F.col("record.sender")).alias("sender"), F.col("timestamp").alias("at"))
     return named.where("sender IS NOT NULL")
 

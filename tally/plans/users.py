@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.json import json_fields
 from tally.sources.catalog import load_table, save_table
 from tally.sources.tables import read_table
 from tally.sources.users import land_users, parse_user_lines
@@ -35,6 +36,17 @@ def user_json_corrupt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrupt.select("path", "line_no", F.col("corrupt_record").alias("value"))
 
 
+def user_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the user records hold, with each JSON type of its
+    values, the number of records with it, and the first and last file where
+    it occurs, to see how the files drift from the declared fields."""
+    good = parse_user_lines(read_table(spark, tables_dir, TABLE).withColumn("line", F.col("value")), keep=("path", "line")).where("corrupt_record IS NULL")
+    found = good.select("path", F.explode(json_fields(F.col("line"))).alias("found"))
+    return found.groupBy(F.col("found.name").alias("field"), F.col("found.json_type").alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("path").alias("first_path"), F.max("path").alias("last_path")
+    )
+
+
 def users_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the parseable records, typed, into catalog table ``users_by_sex``
     partitioned by ``sex`` (not normalised); fail if the table exists."""
@@ -81,3 +93,14 @@ SELECT path, line_no, corrupt_record AS value FROM ({USER_JSON_SCAN_SQL}) WHERE
 USERS_TO_TABLE_SQL = f"""
 SELECT path, line_no, name, sex, age FROM ({USER_JSON_SCAN_SQL}) WHERE corrupt_record IS NULL
 """
+
+USER_JSON_FIELDS_SQL = """
+WITH found AS (
+  SELECT DISTINCT l.rowid_, l.path, f.key AS field,
+         CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM (SELECT row_number() OVER () AS rowid_, path, value FROM user_json_lines
+        WHERE json_valid(value) AND regexp_matches(value, '^\\s*\\{')) l, json_each(l.value) f)
+SELECT field, json_type, count(*) AS records, min(path) AS first_path, max(path) AS last_path
+FROM found GROUP BY field, json_type
+"""

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tally.functions.json import (
     is_one_object,
     json_integer,
     json_number,
     json_string,
+    mark_strings,
     parse_json_object,
     timestamp_text,
 )
@@ -29,22 +30,12 @@ MAIN_TOPIC = "symbol-events"
 RETRY_TOPIC = "symbol-events-retry"
 HEARTBEAT_TOPIC = "sender-heartbeats"
 
-# Declared body schema of a symbol event. Fields are held as VARIANT so the
-# decoder can tell a JSON integer from a quoted number before typing them.
-SYMBOL_EVENT_SCHEMA = StructType(
-    [
-        StructField("event_id", VariantType()),
-        StructField("account_id", VariantType()),
-        StructField("symbol", VariantType()),
-        StructField("qty", VariantType()),
-        StructField("price", VariantType()),
-        StructField("event_time", VariantType()),
-    ]
-)
+# The declared fields of a symbol event's body.
+SYMBOL_EVENT_FIELDS = ("event_id", "account_id", "symbol", "qty", "price", "event_time")
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
-EVENT_COLUMNS = ["event_id", "account_id", "symbol", "qty", "price", "event_time"]
+EVENT_COLUMNS = [*SYMBOL_EVENT_FIELDS]
 
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
@@ -101,15 +92,17 @@ def unique_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``reason`` and ``record``: the body parsed with a declared ``schema``.
+def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``reason`` and ``record``: the declared ``fields`` of the body, to be
+    read with ``json_string``, ``json_integer`` or ``json_number``.
 
     ``reason`` is null when the body is decodable, else ``null_value``,
     ``not_utf8`` or ``not_json_object``, the first that applies; ``record``
     is meaningful only when ``reason`` is null.
     """
     text = F.col("value").cast("string")
-    staged = messages.withColumn("_text", F.when(F.is_valid_utf8(text), text))
+    staged = messages.withColumn("_text", F.when(F.is_valid_utf8(text), mark_strings(text)))
+    schema = StructType([StructField(f, StringType()) for f in fields])
     parsed = staged.withColumn("record", parse_json_object(F.col("_text"), schema))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -130,7 +123,7 @@ def decode_symbol_events(messages: DataFrame) -> DataFrame:
     is null.
     """
     rec = F.col("record")
-    return decode_messages(messages, SYMBOL_EVENT_SCHEMA).select(
+    return decode_messages(messages, SYMBOL_EVENT_FIELDS).select(
         *messages.columns,
         "reason",
         F.col("timestamp").alias("msg_time"),
