@@ -68,9 +68,19 @@ def mixed(docs: DataFrame) -> DataFrame:
     other; topics keep theirs. 85 % of all tokens are sampled. Adds ``topic``, ``n_tokens``, ``probability`` and
     ``sampled``.
     """
+    docs = _measured(docs)
+    return _towards_targets(docs, saved(docs.select(*SIZE_COLUMNS), "document-sizes"))
+
+
+SIZE_COLUMNS = ["doc_id", "source", "lang", "topic", "n_tokens"]
+
+
+def _measured(docs: DataFrame) -> DataFrame:
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long")
-    docs = docs.withColumns({"topic": topic_of(F.col("text")), "n_tokens": words})
-    measured = saved(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), "document-sizes")
+    return docs.withColumns({"topic": topic_of(F.col("text")), "n_tokens": words})
+
+
+def _towards_targets(docs: DataFrame, measured: DataFrame) -> DataFrame:
     power = {"source": 0.9, "lang": 0.9, "topic": 1.0}
     targets = {column: tempered(token_shares(measured, column), p) for column, p in power.items()}
     return sampled_mixture(docs, targets, measured=measured, tokens_kept=0.85)
@@ -78,8 +88,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its probability in the target mixture and whether it was sampled."""
-    docs = mixed(read_table(spark, tables_dir, "documents"))
-    return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    # Texts are read once, to measure them.
+    sizes = saved(_measured(read_table(spark, tables_dir, "documents")).select(*SIZE_COLUMNS), "document-sizes")
+    return _towards_targets(sizes, sizes).select(*SIZE_COLUMNS, "probability", "sampled")
 
 
 #: Hosts and the start of their paths, with what to do with their pages; the longest that fits decides.
