@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.scratch import saved
+from tally.llm.scratch import Steps
 from tally.llm.suffixes import sorted_suffixes
 
 #: Bytes hashed for a print.
@@ -77,8 +77,9 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
     Of rows that repeat a doc_id one counts, rows without doc_id are left out,
     and other columns are ignored.
     """
+    spark, steps = docs.sparkSession, Steps()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    sizes = saved(
+    sizes = steps.save(
         docs.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("hash_a"), F.xxhash64(F.lit(1), "text").alias("hash_b")),
         "text-hashes",
     )
@@ -86,7 +87,7 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
     once = docs if sizes.groupBy("doc_id").count().where("count > 1").isEmpty() else docs.dropDuplicates(["doc_id"])
     # The first of equal texts stands for all of them; the others go as a whole.
     stands = sizes.groupBy("hash_a", "hash_b", "size").agg(F.min("doc_id").alias("stands"))
-    copies = saved(
+    copies = steps.save(
         sizes.join(stands, ["hash_a", "hash_b", "size"]).where((F.col("doc_id") > F.col("stands")) & (F.col("size") >= length)).select("doc_id"),
         "copies",
     )
@@ -112,13 +113,25 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
 
     all_runs = docs.join(copies, "doc_id", "left_anti").mapInPandas(runs, "doc_id long, print long, whole long, first long, stop long")
     several = all_runs.groupBy("print").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    shared = saved(all_runs.join(saved(several.select("print"), "shared-prints"), "print", "left_semi"), "shared-runs")
+    prints = steps.save(several.select("print"), "shared-prints")
+    shared = steps.save(all_runs.join(prints, "print", "left_semi"), "shared-runs")
+    steps.drop(spark, "shared-prints")
 
     # A run whose bytes an earlier document holds as a whole goes; only the first holder's text must be looked into.
-    holders = saved(
+    holders = steps.save(
         shared.groupBy("print", "whole").agg(F.min(F.struct("doc_id", "first", "stop")).alias("holder")).select("print", "whole", "holder.*"),
         "first-holders",
     )
+    # Only the first holder's own runs still need to be known by their bytes.
+    own = F.col("doc_id") == F.col("holder")
+    judged = steps.save(
+        shared.join(holders.select("print", "whole", F.col("doc_id").alias("holder")), ["print", "whole"]).select(
+            "doc_id", "first", "stop", *[F.when(own, F.col(c)).alias(c) for c in ("print", "whole")]
+        ),
+        "judged-runs",
+    )
+    steps.drop(spark, "shared-runs")
+
     around = holders.groupBy("print").agg(F.count("*").alias("strings")).where("strings > 1")
     looked_into = holders.join(around, "print")
     fields = ["print", "whole", "strings", "first", "stop"]
@@ -136,7 +149,8 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
                 yield out.assign(wanted=out["stop"] - out["first"]).drop(columns=["first", "stop"])
 
     kinds = "print long, whole long, strings long, string binary, doc_id long, wanted int"
-    strings = saved(once.join(places, "doc_id").mapInPandas(cut, kinds), "strings")
+    strings = steps.save(once.join(places, "doc_id").mapInPandas(cut, kinds), "strings")
+    steps.drop(spark, "first-holders")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         seen = _windows_seen_before(rows["string"].tolist(), rows["doc_id"].to_numpy(), rows["wanted"].tolist(), length)
@@ -155,19 +169,20 @@ def without_repeats(docs: DataFrame, length: int = 50, wide: int = WIDE) -> Data
     least = windows.groupBy("window").agg(F.min("doc_id").alias("least"))
     broad = windows.join(least, "window").where("least < doc_id").groupBy("print", "whole").agg(F.collect_list("place").alias("seen"))
 
-    in_holder = narrow.union(broad).where(F.size("seen") > 0)
-    judged = shared.join(holders.select("print", "whole", F.col("doc_id").alias("holder")), ["print", "whole"])
-    whole = judged.where("doc_id > holder").select("doc_id", F.array("first").alias("first"), F.array("stop").alias("stop"))
+    in_holder = steps.save(narrow.union(broad).where(F.size("seen") > 0), "seen-in-holders")
+    steps.drop(spark, "strings")
+    whole = judged.where("print IS NULL").select("doc_id", "first", "stop")
     parts = (
-        judged.where("doc_id = holder")
+        judged.where("print IS NOT NULL")
         .join(in_holder, ["print", "whole"])
-        .withColumn("starts", F.transform("seen", lambda place: F.col("first") + place))
-        .select("doc_id", F.col("starts").alias("first"), F.transform("starts", lambda start: start + 1).alias("stop"))
+        .select("doc_id", "first", F.explode("seen").alias("place"))
+        .selectExpr("doc_id", "first + place AS first", "first + place + 1 AS stop")
     )
-    spans = whole.union(parts).groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("first", "stop")])
+    spans = whole.union(parts).groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("first", "stop")])
     spans = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     # Saved first, so that the files of the steps before can go while whole texts are shuffled.
-    spans = saved(spans, "spans")
+    spans = steps.save(spans, "spans")
+    steps.drop(spark, "judged-runs", "seen-in-holders", "copies", "text-hashes")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def kept(text: pd.Series, first: pd.Series, stop: pd.Series, copy: pd.Series) -> pd.DataFrame:
