@@ -34,7 +34,7 @@ from tally.sources.bus import (
     read_kafka,
     unique_messages,
 )
-from tally.sources.catalog import save_bucketed
+from tally.sources.catalog import load_table, save_bucketed
 from tally.sources.jdbc import read_jdbc, run_statement, table_exists
 from tally.sources.tables import read_table, stream_table
 from tally.streaming.batches import read_batches, run_until_done, start_changes
@@ -50,6 +50,7 @@ from tally.streaming.bus import (
     start_stream_sql,
     symbol_events,
 )
+from tally.streaming.facts import FACT_COLUMNS, refresh_event_table, start_first_events
 from tally.streaming.prices import read_price_bars, start_price_bars
 from tally.streaming.retries import read_retry_delays, start_retry_delays
 from tally.workspace import local_path, new_run_dir, run_database
@@ -401,6 +402,29 @@ FROM numbered GROUP BY window_start, symbol
 """
 
 
+def bus_event_table(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+    """The analysts' table ``symbol_event_facts``: each symbol event once, from
+    its earliest occurrence, with its account's data, partitioned by UTC day.
+    Reads what both topics hold on the bus at ``servers``, or else the stored
+    messages, as one stream."""
+    run = new_run_dir(spark, "bus-event-table")
+    table = f"{run_database(spark, run)}.symbol_event_facts"
+    messages = read_kafka(spark, servers, (MAIN_TOPIC, RETRY_TOPIC)) if servers else stream_table(spark, tables_dir, TABLE)
+    run_until_done(start_first_events(messages, run))
+    refresh_event_table(spark, run, table, read_table(spark, tables_dir, "accounts"))
+    return load_table(spark, table, FACT_COLUMNS)
+
+
+BUS_EVENT_TABLE_SQL = f"""
+WITH events AS (
+  SELECT * FROM ({_decoded_sql(MAIN_TOPIC, RETRY_TOPIC)}) WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_time, topic, partition, "offset") = 1)
+SELECT event_id, msg_time, event_time, CAST(timezone('UTC', coalesce(event_time, msg_time)) AS DATE) AS day, symbol, qty, price,
+       e.account_id, a.account_id IS NOT NULL AS account_known, sex, age, city
+FROM events e LEFT JOIN accounts a ON a.account_id = e.account_id
+"""
+
+
 def bus_retry_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per re-sent symbol event, when its latest original of the hour before
     was sent and how long it waited; retries without one keep their row. Both

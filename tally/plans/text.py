@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tally.functions.text import lines_of
 from tally.operators.changelog import latest_per_key
 from tally.operators.counts import word_counts
+from tally.operators.keywords import key_words
 from tally.operators.ranking import top_k
 from tally.sources.tables import read_table
 from tally.sources.text import read_text_folder, stream_text_folder
@@ -65,6 +66,23 @@ FROM ({WORD_COUNT_SQL}) QUALIFY rank <= 100
 """
 
 
+def file_key_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stored file is about: its ten words that are frequent in it but rare in the other files."""
+    return key_words(read_table(spark, tables_dir, TABLE), "path", "content")
+
+
+FILE_KEY_WORDS_SQL = """
+WITH counts AS (
+  SELECT path, word, count(*) AS n
+  FROM (SELECT path, unnest(regexp_split_to_array(content, '[ \\t\\r\\n]+')) AS word FROM text_files)
+  WHERE word <> '' GROUP BY path, word),
+scored AS (
+  SELECT path, word, n, round(n * ln((SELECT count(*) FROM text_files) / count(*) OVER (PARTITION BY word)), 6) AS score FROM counts)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def word_count_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over every file of a folder, read as text."""
     return word_counts(read_text_folder(spark, folder), "value")

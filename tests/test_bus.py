@@ -15,6 +15,7 @@ CASES = [
     (bus.bus_dedup_events, bus.BUS_DEDUP_EVENTS_SQL),
     (bus.bus_interval_counts, bus.BUS_INTERVAL_COUNTS_SQL),
     (bus.bus_stream_sql, bus.BUS_STREAM_SQL_SQL),
+    (bus.bus_event_table, bus.BUS_EVENT_TABLE_SQL),
     (bus.bus_landing_table, bus.BUS_LANDING_TABLE_SQL),
     (bus.bus_events_by_city, bus.BUS_EVENTS_BY_CITY_SQL),
     (bus.bus_counts_to_jdbc, bus.BUS_INTERVAL_COUNTS_SQL),
