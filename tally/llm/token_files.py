@@ -13,14 +13,15 @@ of the ``file``, the tokens before the document in it (``start``), ``n_tokens``,
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import unicodedata
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,9 +34,15 @@ SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: Characters of texts encoded at once, and of different words whose ids a worker remembers.
 PIECE, REMEMBERED = 1 << 21, 1 << 21
 
-# Between two visible characters, a single space starts a token. So texts can be cut there.
-_WORDS = re.compile(r"(?<=\S)(?= \S)")
-_WIDE_GAP = re.compile(r"\s(?: |(?<= )\s)")
+# Kinds of characters. From _OTHER on they are visible; from _QUOTE on it is also sure what they are.
+_BLANK, _SPACE, _BREAK, _OTHER, _QUOTE, _LETTER, _NUMBER, _SIGN = range(8)
+
+# Where a character of the first kind comes before one of the second, a new token starts.
+_STARTS = np.zeros((8, 8), dtype=bool)
+_STARTS[_QUOTE:, _BREAK] = True
+_STARTS[_LETTER, [_QUOTE, _NUMBER, _SIGN]] = True
+_STARTS[_NUMBER, [_QUOTE, _LETTER, _SIGN]] = True
+_STARTS[_SIGN, [_LETTER, _NUMBER]] = True
 
 _DOCUMENTS = "doc_id long, file int, start long, n_tokens long, controls binary, ranks binary"
 
@@ -57,42 +64,83 @@ def unpacked(controls: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers.view("<u4").reshape(-1)
 
 
-def _split(text: str) -> list[str]:
-    """``text`` in pieces whose tokens don't depend on their neighbours."""
-    if _WIDE_GAP.search(text):
-        return _WORDS.split(text)
-    first, *others = text.split(" ")
-    return [first, *[" " + word for word in others]]
+def _kinds(tokenizer_file: str) -> np.ndarray:
+    """The kind of every character.
+
+    Letters, numbers and signs are told apart only if the tokenizer does so too, and
+    only those that all Unicode versions since 3.2 agree on.
+    """
+    kinds = np.full(0x110000, _OTHER, dtype=np.uint8)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    splits = settings.get("pre_tokenizer") or {}
+    by_kind = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
+    if by_kind and not settings.get("normalizer") and all(token["special"] for token in settings.get("added_tokens", [])):
+        named = {"L": _LETTER, "N": _NUMBER, "P": _SIGN, "S": _SIGN}
+        for code in range(0x10000):
+            category = unicodedata.category(chr(code))
+            if category == unicodedata.ucd_3_2_0.category(chr(code)):
+                kinds[code] = named.get(category[0], _OTHER)
+        kinds[ord("'")] = _QUOTE  # It may start a token like 's.
+    kinds[[code for code in range(0x10000) if chr(code).isspace()]] = _BLANK
+    kinds[ord(" ")] = _SPACE
+    kinds[[ord(c) for c in "\t\n\r"]] = _BREAK
+    return kinds
 
 
 @lru_cache(maxsize=1)
-def _words_known(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer, and ids of words that a worker process has met; both serve all its tasks."""
+def _words_known(tokenizer_file: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, its kinds of characters, and ids of words that a worker process has met; they serve all its tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives every core a task of its own.
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True  # A text that spells a special token is still text.
-    return tokenizer, {}
+    return tokenizer, _kinds(tokenizer_file), {}
+
+
+def _words(texts: list[str], kinds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut into words whose tokens don't depend on their neighbours, and how many words lie before each text's end."""
+    text = "".join(texts)
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    kind = kinds[codes]
+    starts = np.zeros(len(codes) + 1, dtype=bool)
+    starts[1:-1] = _STARTS.reshape(-1)[kind[:-1] * 8 + kind[1:]]
+    first, middle, last = kind[:-2], kind[1:-1], kind[2:]
+    # A single space belongs to the word after it, a single line break to none.
+    starts[1:-2] |= (first >= _OTHER) & (middle == _SPACE) & (last >= _OTHER)
+    starts[2:-1] |= (first >= _QUOTE) & (middle == _BREAK) & (last >= _QUOTE)
+    ends = np.cumsum([len(t) for t in texts])
+    starts[0] = starts[ends] = True
+    at = np.flatnonzero(starts)
+    data = text.encode()
+    places = at
+    if len(data) > len(codes):
+        sizes = 1 + (codes > 0x7F).astype(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)
+        places = np.append(0, np.cumsum(sizes, dtype=np.int64))[at]
+    words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(at, ends)
 
 
 def encoded_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
     """The ids of each text. Each different word is encoded once, and its ids are copied to all its places."""
-    tokenizer, known = _words_known(tokenizer_file)
-    split = [_split(text) for text in texts]
-    word, words = pd.factorize(np.array(list(chain.from_iterable(split)), dtype=object))
-    new = [w for w in words if w not in known]
-    found = dict(zip(new, [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], strict=True))
-    ids = [known[w] if w in known else found[w] for w in words]
+    tokenizer, kinds, known = _words_known(tokenizer_file)
+    found, ends = _words(texts, kinds)
+    words = found.dictionary.to_numpy(zero_copy_only=False)
+    ids = [known.get(w) for w in words]
+    new = [at for at, i in enumerate(ids) if i is None]
+    for at, e in zip(new, tokenizer.encode_batch_fast(words[new].tolist(), add_special_tokens=False), strict=True):
+        ids[at] = array("I", e.ids).tobytes()
     if sum(map(len, known)) < REMEMBERED:
         # Frequent words come early, so later ones need no place.
-        known.update(found)
+        known.update((words[at], ids[at]) for at in new)
     flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
-    sizes = np.array([len(i) for i in ids]) // 4
+    sizes = np.array([len(i) for i in ids], dtype=np.int64) // 4
+    word = found.indices.to_numpy()
     first, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
     stops = np.cumsum(sizes)
-    every = flat[np.arange(stops[-1]) + np.repeat(first - stops + sizes, sizes)]
-    return np.split(every, stops[np.cumsum([len(s) for s in split]) - 1][:-1])
+    every = flat[np.arange(sizes.sum()) + np.repeat(first - stops + sizes, sizes)]
+    return np.split(every, np.append(0, stops)[ends[:-1]])
 
 
 def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tally.llm import token_files
 from tally.llm.jobs import document_tokens
-from tally.llm.token_files import packed, read_token_files, unpacked, write_token_files
+from tally.llm.token_files import encoded_texts, packed, read_token_files, unpacked, write_token_files
 from tally.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -33,6 +35,37 @@ def test_numbers_of_all_sizes():
     assert len(packed(np.array(edges, dtype=np.uint32))[1]) == 3 * 1 + 2 * 2 + 2 * 3 + 2 * 4
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow_it():
+    token_files._words_known.cache_clear()
+    encoded_texts(["so word, word. word! word\nword"], TOKENIZER)
+    assert sorted(token_files._words_known(TOKENIZER)[-1]) == ["\n", " word", "!", ",", ".", "so", "word"]
+
+
+def _odd_texts():
+    # Characters thrown together for the test.
+    parts = [*"ab12 .,!-'\n\t\r_\x85\x1c\u3000é中½٣😀\u0301\u200b", "'s", "'ll", "  ", " \n", "\n\n", ". "]
+    draw = random.Random(5)
+    return ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+
+
+def test_any_mix_of_characters():
+    texts = _odd_texts()
+    assert [[*ids.tolist(), 0] for ids in encoded_texts(texts, TOKENIZER)] == [_ids(text) for text in texts]
+
+
+def test_tokenizer_that_joins_signs_and_letters(scratch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        settings = json.load(file)
+    joins = {"type": "Split", "pattern": {"Regex": r" ?[^\s]+|\s+(?!\S)|\s+"}, "behavior": "Isolated", "invert": False}
+    settings["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [joins, {**settings["pre_tokenizer"], "use_regex": False}]}
+    with open(f"{scratch}/joins.json", "w", encoding="utf-8") as file:
+        json.dump(settings, file)
+    other = Tokenizer.from_file(f"{scratch}/joins.json")
+    texts = _odd_texts()
+    expected = [other.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoded_texts(texts, f"{scratch}/joins.json")] == expected
+
+
 def test_texts_come_back_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "PIECE", 1000)
     monkeypatch.setattr(token_files, "REMEMBERED", 100)
