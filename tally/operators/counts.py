@@ -89,10 +89,16 @@ def rollup_counts(counts: DataFrame, width: str, key: str = "key") -> DataFrame:
 
 def sliding_from_counts(counts: DataFrame, width: str, slide: str, key: str = "key") -> DataFrame:
     """Sliding-window counts from finer interval counts whose width divides
-    ``slide``: each finer interval is added to every window covering it."""
+    ``slide``: each finer interval is added to every window covering it.
+
+    The counts are folded already, so adding them up before the shuffle would
+    save little and hold every window of a task's counts in memory. They are
+    shuffled first, in partitions that grow in number with their size.
+    """
     window = F.window("window_start", width, slide)
+    covered = counts.select(window.alias("window"), key, "n").repartition("window", key)
     return (
-        counts.groupBy(window.alias("window"), key)
+        covered.groupBy("window", key)
         .agg(F.sum("n").alias("n"))
         .select(
             F.col("window.start").alias("window_start"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tally.operators.counts import sliding_from_counts
 from tally.plans import accounts, lines
 
 
@@ -27,6 +28,15 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in plan
 
 
+def test_sliding_windows_are_summed_after_the_shuffle(spark):
+    counts = spark.range(9).selectExpr("timestamp_seconds(id * 10) AS window_start", "'a' AS key", "id AS n")
+    sliding = sliding_from_counts(counts, "30 seconds", "10 seconds")
+    assert sorted(row.n for row in sliding.collect()) == [0, 1, 3, 6, 8, 9, 12, 15, 15, 18, 21]
+    steps = _plan(sliding).splitlines()
+    spread = next(at for at, step in enumerate(steps) if "Expand" in step)
+    assert "Exchange" in steps[spread - 1]
+
+
 def test_catalog_read_prunes_partitions(spark, tables):
     plan = _plan(accounts.load_accounts_table(spark, tables))
     assert "PartitionFilters: [isnotnull(city" in plan and "Ostrel" in plan
