@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +14,20 @@ from tally.workspace import new_run_dir
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    conf = df.sparkSession.conf
-    before = conf.get(DROP_SHUFFLES)
-    conf.set(DROP_SHUFFLES, "true")
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries that run inside have this Spark setting; afterwards it is as before."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        conf.set(DROP_SHUFFLES, before)
+        spark.conf.set(name, before)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    with setting(df.sparkSession, DROP_SHUFFLES, "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

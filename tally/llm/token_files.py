@@ -18,21 +18,26 @@ import os
 import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tally.llm.scratch import saved, sent_if_small
+from tally.llm.scratch import saved, sent_if_small, setting
 
 #: Bytes of four ranks, by their control byte.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 #: Characters of texts encoded at once, and of different words whose ids a worker remembers.
-PIECE, REMEMBERED = 1 << 21, 1 << 21
+PIECE, REMEMBERED = 1 << 21, 1 << 23
+
+#: Words given to the tokenizer at once; its answer takes far more memory than their ids.
+AT_ONCE = 5000
 
 # Kinds of characters. From _OTHER on they are visible; from _QUOTE on it is also sure what they are.
 _BLANK, _SPACE, _BREAK, _OTHER, _QUOTE, _LETTER, _NUMBER, _SIGN = range(8)
@@ -44,6 +49,9 @@ _STARTS[_LETTER, [_QUOTE, _NUMBER, _SIGN]] = True
 _STARTS[_NUMBER, [_QUOTE, _LETTER, _SIGN]] = True
 _STARTS[_SIGN, [_LETTER, _NUMBER]] = True
 
+#: Texts or ids that Spark and a Python worker hand each other at once, in bytes.
+_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
 _DOCUMENTS = "doc_id long, file int, start long, n_tokens long, controls binary, ranks binary"
 
 
@@ -89,14 +97,17 @@ def _kinds(tokenizer_file: str) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _words_known(tokenizer_file: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
-    """The tokenizer, its kinds of characters, and ids of words that a worker process has met; they serve all its tasks."""
+def _words_known(tokenizer_file: str) -> tuple[Tokenizer, np.ndarray, list[int], dict[str, bytes]]:
+    """The tokenizer, its kinds of characters, and ids of words that a worker process has met; they serve all its tasks.
+
+    The list holds one number, the characters of all these words.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives every core a task of its own.
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True  # A text that spells a special token is still text.
-    return tokenizer, _kinds(tokenizer_file), {}
+    return tokenizer, _kinds(tokenizer_file), [0], {}
 
 
 def _words(texts: list[str], kinds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -117,23 +128,25 @@ def _words(texts: list[str], kinds: np.ndarray) -> tuple[pa.DictionaryArray, np.
     places = at
     if len(data) > len(codes):
         sizes = 1 + (codes > 0x7F).astype(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)
-        places = np.append(0, np.cumsum(sizes, dtype=np.int64))[at]
+        places = np.append(0, np.cumsum(np.add.reduceat(sizes, at[:-1], dtype=np.int64)))
     words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(at, ends)
 
 
 def encoded_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
     """The ids of each text. Each different word is encoded once, and its ids are copied to all its places."""
-    tokenizer, kinds, known = _words_known(tokenizer_file)
+    tokenizer, kinds, length, known = _words_known(tokenizer_file)
     found, ends = _words(texts, kinds)
-    words = found.dictionary.to_numpy(zero_copy_only=False)
-    ids = [known.get(w) for w in words]
+    words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = list(map(known.get, words))
     new = [at for at, i in enumerate(ids) if i is None]
-    for at, e in zip(new, tokenizer.encode_batch_fast(words[new].tolist(), add_special_tokens=False), strict=True):
-        ids[at] = array("I", e.ids).tobytes()
-    if sum(map(len, known)) < REMEMBERED:
+    for some in batched(new, AT_ONCE):
+        for at, e in zip(some, tokenizer.encode_batch_fast([words[at] for at in some], add_special_tokens=False), strict=True):
+            ids[at] = array("I", e.ids).tobytes()
+    if length[0] < REMEMBERED:
         # Frequent words come early, so later ones need no place.
         known.update((words[at], ids[at]) for at in new)
+        length[0] += sum(len(words[at]) for at in new)
     flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
     sizes = np.array([len(i) for i in ids], dtype=np.int64) // 4
     word = found.indices.to_numpy()
@@ -148,13 +161,17 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
 
     def encode(batches):
         for rows in batches:
-            piece = rows["text"].str.len().cumsum() // PIECE
-            for _, some in rows.groupby(piece):
-                ids = [np.append(i, end_id).astype(kind) for i in encoded_texts(some["text"].to_list(), tokenizer_file)]
-                yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array, "n_tokens": map(len, ids), "ids": [i.tobytes() for i in ids]})
+            # Only one piece's texts are Python strings at a time.
+            piece = np.cumsum(pc.utf8_length(rows["text"]).to_numpy(), dtype=np.int64) // PIECE
+            starts = np.unique(piece, return_index=True)[1].tolist()
+            for start, end in pairwise([*starts, rows.num_rows]):
+                some = rows.slice(start, end - start)
+                ids = [np.append(i, end_id).astype(kind) for i in encoded_texts(some["text"].to_pylist(), tokenizer_file)]
+                columns = [some["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
 def _slices(batches, rows: int = 500):
@@ -192,9 +209,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     largest = max(_words_known(tokenizer_file)[0].get_vocab_size() - 1, end_id)
     kind = "<u2" if largest < 1 << 16 else "<u4"
-    encoded = saved(_encoded(docs, tokenizer_file, end_id, kind), "token-ids")
-    # At most as many rows as the tokenizer has ids.
-    uses = _uses(encoded, kind).orderBy(F.desc("n"), "id").collect()
+    with setting(spark, *_BATCH):
+        encoded = saved(_encoded(docs, tokenizer_file, end_id, kind), "token-ids")
+        # At most as many rows as the tokenizer has ids.
+        uses = _uses(encoded, kind).orderBy(F.desc("n"), "id").collect()
     ids = np.array([row["id"] for row in uses], dtype=np.int64)
     ranks = pd.DataFrame({"rank": np.arange(len(ids)), "id": ids})
     spark.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
@@ -213,7 +231,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     in_order = encoded.repartitionByRange(int(size // file_bytes) + 1, "doc_id", "n_tokens")
     in_order = in_order.sortWithinPartitions("doc_id", "n_tokens", "ids").withColumn("file", F.spark_partition_id())
-    in_order.mapInPandas(pack, _DOCUMENTS).write.parquet(f"{path}/documents")
+    with setting(spark, *_BATCH):
+        in_order.mapInPandas(pack, _DOCUMENTS).write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,10 @@ import json
 import os
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tally.llm import token_files
@@ -41,6 +43,41 @@ def test_a_word_is_encoded_once_whatever_signs_follow_it():
     assert sorted(token_files._words_known(TOKENIZER)[-1]) == ["\n", " word", "!", ",", ".", "so", "word"]
 
 
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    tokenizer, *others = token_files._words_known(TOKENIZER)
+    given = []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            given.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(token_files, "_words_known", lambda file: (Watched(), *others))
+    text = " ".join(f"{a}{b}{c}q" for a in ascii_lowercase for b in ascii_lowercase for c in ascii_lowercase)
+    assert [*encoded_texts([text], TOKENIZER)[0].tolist(), 0] == _ids(text)
+    assert sum(given) > 17_000 and max(given) <= 5000
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, scratch, monkeypatch):
+    def sizes(docs, *_):
+        def measure(batches):
+            for rows in batches:
+                size = pa.array([rows.nbytes] * len(rows), pa.int64())
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], size, rows["text"].cast(pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+        return docs.mapInArrow(measure, "doc_id long, n_tokens long, ids binary")
+
+    monkeypatch.setattr(token_files, "_encoded", sizes)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(24).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text").coalesce(1)
+    write_token_files(docs, f"{scratch}/batches", TOKENIZER)
+    written = spark.read.parquet(f"{scratch}/batches/documents")
+    assert written.count() == 24
+    assert written.agg({"n_tokens": "max"}).first()[0] < 8_000_000
+    assert spark.conf.get(name) == before
+
+
 def _odd_texts():
     # Characters thrown together for the test.
     parts = [*"ab12 .,!-'\n\t\r_\x85\x1c\u3000é中½٣😀\u0301\u200b", "'s", "'ll", "  ", " \n", "\n\n", ". "]
